@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_to, seconds_ts, utc_day
-from eventlens.operators.ordered import seq_bucket, time_bucket, with_next_match
+from eventlens.operators.ordered import time_bucket, with_next_match
 from eventlens.sources.tables import read_table
 
 PAY_WINDOW_S = 900          # a payment counts if it comes less than 15 minutes after creation
@@ -34,9 +34,9 @@ def with_next_pay(orders: DataFrame, bucket_s: int = SCAN_BUCKET_S) -> DataFrame
                            time_bucket("epoch_s", bucket_s), name="next_pay")
 
 
-def order_pay_latency(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
+def order_pay_latency(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
     """Each create followed by its first later pay less than ``within_s`` seconds after it."""
-    n = with_next_pay(orders)
+    n = with_next_pay(orders, bucket_s)
     hits = n.where(_is("event_type", "create") & F.col("next_pay").isNotNull()
                    & (F.col("next_pay.epoch_s") - F.col("epoch_s") < F.lit(within_s)))
     return hits.select("order_id", seconds_ts("epoch_s").alias("created_ts"),
@@ -44,7 +44,7 @@ def order_pay_latency(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFr
                        (F.col("next_pay.epoch_s") - F.col("epoch_s")).alias("seconds"))
 
 
-def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
+def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
     """Per order: ``order_id, status, day``.
 
     ``paid`` if the first pay after the first create is under ``within_s``
@@ -52,7 +52,7 @@ def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
     ``pay_without_create`` if it has pays only. ``day`` is the UTC date of the
     first create, or of the first pay without one.
     """
-    n = with_next_pay(orders)
+    n = with_next_pay(orders, bucket_s)
     per_order = n.groupBy("order_id").agg(
         F.min(F.when(_is("event_type", "create"), F.struct("epoch_s", "seq", "next_pay"))).alias("fc"),
         F.min(F.when(_is("event_type", "pay"), F.struct("epoch_s", "seq"))).alias("fp"))
@@ -64,9 +64,9 @@ def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
                             ).where(F.col("status").isNotNull())
 
 
-def order_timeouts(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
+def order_timeouts(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
     """Status of every order with a create or a pay: paid, timeout or pay_without_create."""
-    return order_states(orders, within_s).select("order_id", "status")
+    return order_states(orders, within_s, bucket_s).select("order_id", "status")
 
 
 def daily_order_status(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataFrame:
@@ -207,3 +207,21 @@ SELECT seq, order_id,
        count(*) OVER (PARTITION BY order_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
 FROM order_events
 """
+
+# Reconciliation with a time tolerance, as the stream job computes it: a
+# transaction is matched when some payment and receipt are at most 300 s apart;
+# otherwise each side present gives its own row.
+STREAM_RECONCILE_PAYMENTS_SQL = """
+WITH p AS (SELECT tx_id, epoch_s, seq, order_id FROM order_events
+           WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''),
+r AS (SELECT tx_id, epoch_s, pay_channel FROM receipts),
+m AS (SELECT DISTINCT p.tx_id FROM p JOIN r ON p.tx_id = r.tx_id AND abs(p.epoch_s - r.epoch_s) <= 300),
+fp AS (SELECT tx_id, min({'e': epoch_s, 's': seq, 'o': order_id}).o AS order_id FROM p GROUP BY tx_id),
+fr AS (SELECT tx_id, min({'e': epoch_s, 'c': pay_channel}).c AS pay_channel FROM r GROUP BY tx_id)
+SELECT m.tx_id, 'matched' AS status, fp.order_id, fr.pay_channel
+FROM m JOIN fp ON m.tx_id = fp.tx_id JOIN fr ON m.tx_id = fr.tx_id
+UNION ALL
+SELECT tx_id, 'pay_only', order_id, CAST(NULL AS VARCHAR) FROM fp WHERE tx_id NOT IN (SELECT tx_id FROM m)
+UNION ALL
+SELECT tx_id, 'receipt_only', CAST(NULL AS BIGINT), pay_channel FROM fr WHERE tx_id NOT IN (SELECT tx_id FROM m)
+"""

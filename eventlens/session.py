@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,15 @@ DEFAULT_CONF = {
 def build_session(app: str = "eventlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings eventlens expects."""
+    """Build (or reuse) a session with the settings eventlens expects.
+
+    The package root is put on ``PYTHONPATH`` first, so Python processes that
+    the JVM starts (workers, stateful-processor runners) import ``eventlens``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -58,3 +67,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "eventlens", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlens`` importable on the Python workers of this session.
+
+    Stateful processors are pickled by reference to their module, so workers
+    must import the package. It is zipped once per session into the shared
+    checkpoint folder and added with ``addPyFile``; a cluster that installs
+    the package on its executors needs no shipping, and this is then harmless.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "eventlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,426 @@
+"""Stateful processors for order-sensitive stream jobs (``transformWithStateInPandas``).
+
+Rows of one key may arrive out of event-time order. :class:`OrderedProcessor`
+keeps them in list state until the watermark passes them, then hands them to
+``on_row`` in ``(epoch_s, seq)`` order, so a stream gives the same results as
+the batch job however its rows are split into micro-batches. Each key holds at
+most one event-time timer (the earliest moment it has something to do); the
+per-key job state is a small JSON document in value state.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+
+def _native(v, kind: str):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if v is pd.NaT:
+        return None
+    if kind in ("long", "int", "bigint"):
+        return int(v)
+    if kind == "double":
+        return float(v)
+    return v
+
+
+class OrderedProcessor(StatefulProcessor):
+    """Buffer each key's rows until the watermark passes them; process them in order.
+
+    Subclasses set ``buffer_ddl`` (must hold ``epoch_s`` and ``seq``) and
+    ``output_columns`` and implement ``on_row``; ``on_watermark`` and
+    ``wake_at`` let a job act on the passage of event time (timeouts, state
+    expiry). Output rows are tuples in ``output_columns`` order.
+    """
+
+    buffer_ddl: str = "epoch_s bigint, seq bigint"
+    output_columns: tuple[str, ...] = ()
+
+    def __init__(self) -> None:
+        schema = StructType.fromDDL(self.buffer_ddl)
+        self._cols = [f.name for f in schema.fields]
+        self._kinds = [f.dataType.simpleString() for f in schema.fields]
+        self._schema = schema
+
+    # -- job hooks -----------------------------------------------------------
+    def initial_state(self) -> dict:
+        return {}
+
+    def on_row(self, key: tuple, row: dict, state: dict) -> list[tuple]:
+        raise NotImplementedError
+
+    def on_watermark(self, key: tuple, state: dict, watermark_ms: int) -> list[tuple]:
+        return []
+
+    def wake_at(self, state: dict) -> int | None:
+        """Event time (ms) at which ``on_watermark`` has work for this key."""
+        return None
+
+    def is_idle(self, state: dict) -> bool:
+        """True when the state can be dropped."""
+        return False
+
+    # -- processor plumbing ----------------------------------------------------
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", self._schema)
+        self.state = handle.getValueState("state", "doc string")
+        self.timer = handle.getValueState("timer", "at bigint")
+
+    def _arm(self, at_ms: int | None) -> None:
+        current = self.timer.get()[0] if self.timer.exists() else None
+        if at_ms is None:
+            if current is not None:
+                self.handle.deleteTimer(current)
+                self.timer.clear()
+            return
+        if current is not None and current == at_ms:
+            return
+        if current is not None:
+            self.handle.deleteTimer(current)
+        self.handle.registerTimer(int(at_ms))
+        self.timer.update((int(at_ms),))
+
+    def _rows(self, pdf: pd.DataFrame) -> list[tuple]:
+        out = []
+        cols = [pdf[c].tolist() for c in self._cols]
+        for values in zip(*cols):
+            out.append(tuple(_native(v, k) for v, k in zip(values, self._kinds)))
+        return out
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            new.extend(self._rows(pdf))
+        if new:
+            self.buffer.appendList(new)
+            earliest = min(r[self._cols.index("epoch_s")] for r in new) * 1000
+            current = self.timer.get()[0] if self.timer.exists() else None
+            if current is None or earliest < current:
+                self._arm(earliest)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        self.timer.clear()
+        rows = list(self.buffer.get()) if self.buffer.exists() else []
+        ie, iq = self._cols.index("epoch_s"), self._cols.index("seq")
+        # Rows without an arrival number (such as receipts) sort first within their second.
+        due = sorted((r for r in rows if r[ie] * 1000 <= wm),
+                     key=lambda r: (r[ie], -1 if r[iq] is None else r[iq]))
+        rest = [r for r in rows if r[ie] * 1000 > wm]
+        state = json.loads(self.state.get()[0]) if self.state.exists() else self.initial_state()
+        out: list[tuple] = []
+        for r in due:
+            out.extend(self.on_row(key, dict(zip(self._cols, r)), state))
+        out.extend(self.on_watermark(key, state, wm))
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        if self.is_idle(state) and not rest:
+            self.state.clear()
+        else:
+            self.state.update((json.dumps(state),))
+        wake = [r[ie] * 1000 for r in rest]
+        w = self.wake_at(state)
+        if w is not None:
+            wake.append(max(int(w), wm + 1))
+        self._arm(min(wake) if wake else None)
+        if out:
+            yield pd.DataFrame(out, columns=list(self.output_columns))
+
+    def close(self) -> None:
+        pass
+
+
+class FailRepeatsProcessor(OrderedProcessor):
+    """A user's failure at most ``gap`` seconds after the previous failure."""
+
+    buffer_ddl = "epoch_s bigint, seq bigint"
+    output_columns = ("user_id", "first_epoch", "first_seq", "second_epoch", "second_seq")
+
+    def __init__(self, gap_s: int = 2) -> None:
+        super().__init__()
+        self.gap_s = gap_s
+
+    def on_row(self, key, row, state):
+        out = []
+        last = state.get("last")
+        if last is not None and row["epoch_s"] - last[0] <= self.gap_s:
+            out.append((key[0], last[0], last[1], row["epoch_s"], row["seq"]))
+        state["last"] = [row["epoch_s"], row["seq"]]
+        return out
+
+    def on_watermark(self, key, state, wm):
+        last = state.get("last")
+        if last is not None and wm > (last[0] + self.gap_s) * 1000:
+            state.pop("last")
+        return []
+
+    def wake_at(self, state):
+        last = state.get("last")
+        return None if last is None else (last[0] + self.gap_s) * 1000 + 1
+
+    def is_idle(self, state):
+        return "last" not in state
+
+
+class FailConsecutiveProcessor(OrderedProcessor):
+    """Two adjacent rows of a user, both failures, less than ``gap`` seconds apart."""
+
+    buffer_ddl = "epoch_s bigint, seq bigint, event_type string"
+    output_columns = FailRepeatsProcessor.output_columns
+
+    def __init__(self, gap_s: int = 2) -> None:
+        super().__init__()
+        self.gap_s = gap_s
+
+    def on_row(self, key, row, state):
+        out = []
+        last = state.get("last")
+        if (row["event_type"] == "fail" and last is not None and last[0] == "fail"
+                and row["epoch_s"] - last[1] < self.gap_s):
+            out.append((key[0], last[1], last[2], row["epoch_s"], row["seq"]))
+        state["last"] = [row["event_type"], row["epoch_s"], row["seq"]]
+        return out
+
+    def on_watermark(self, key, state, wm):
+        last = state.get("last")
+        if last is not None and wm >= (last[1] + self.gap_s) * 1000:
+            state.pop("last")
+        return []
+
+    def wake_at(self, state):
+        last = state.get("last")
+        return None if last is None else (last[1] + self.gap_s) * 1000
+
+    def is_idle(self, state):
+        return "last" not in state
+
+
+class PayLatencyProcessor(OrderedProcessor):
+    """Creates matched to the order's first later pay, if under ``within`` seconds."""
+
+    buffer_ddl = "epoch_s bigint, seq bigint, event_type string"
+    output_columns = ("order_id", "created_epoch", "paid_epoch", "seconds")
+
+    def __init__(self, within_s: int = 900) -> None:
+        super().__init__()
+        self.within_s = within_s
+
+    def on_row(self, key, row, state):
+        out = []
+        pending = state.setdefault("pending", [])
+        if row["event_type"] == "create":
+            pending.append(row["epoch_s"])
+        elif row["event_type"] == "pay":
+            for c in pending:
+                if row["epoch_s"] - c < self.within_s:
+                    out.append((key[0], c, row["epoch_s"], row["epoch_s"] - c))
+            state["pending"] = []
+        return out
+
+    def on_watermark(self, key, state, wm):
+        # A pay can still match a create only while it could be under `within` seconds later.
+        state["pending"] = [c for c in state.get("pending", []) if wm < (c + self.within_s - 1) * 1000]
+        return []
+
+    def wake_at(self, state):
+        pending = state.get("pending") or []
+        return None if not pending else (min(pending) + self.within_s - 1) * 1000
+
+    def is_idle(self, state):
+        return not state.get("pending")
+
+
+class OrderStatusProcessor(OrderedProcessor):
+    """One status per order: paid, timeout (by event-time timer) or pay_without_create.
+
+    An order with pays but no create is decided when the watermark passes its
+    first pay plus the payment window; a create arriving even later would not
+    change that decision.
+    """
+
+    buffer_ddl = "epoch_s bigint, seq bigint, event_type string"
+    output_columns = ("order_id", "status")
+
+    def __init__(self, within_s: int = 900) -> None:
+        super().__init__()
+        self.within_s = within_s
+
+    def on_row(self, key, row, state):
+        if state.get("decided"):
+            return []
+        if row["event_type"] == "create" and state.get("create") is None:
+            state["create"] = row["epoch_s"]
+        elif row["event_type"] == "pay":
+            c = state.get("create")
+            if c is not None:
+                state["decided"] = True
+                return [(key[0], "paid" if row["epoch_s"] - c < self.within_s else "timeout")]
+            if state.get("first_pay") is None:
+                state["first_pay"] = row["epoch_s"]
+        return []
+
+    def on_watermark(self, key, state, wm):
+        if state.get("decided"):
+            return []
+        c = state.get("create")
+        if c is not None and wm >= (c + self.within_s - 1) * 1000:
+            state["decided"] = True
+            return [(key[0], "timeout")]
+        p = state.get("first_pay")
+        if c is None and p is not None and wm >= (p + self.within_s) * 1000:
+            state["decided"] = True
+            return [(key[0], "pay_without_create")]
+        return []
+
+    def wake_at(self, state):
+        if state.get("decided"):
+            return None
+        if state.get("create") is not None:
+            return (state["create"] + self.within_s - 1) * 1000
+        if state.get("first_pay") is not None:
+            return (state["first_pay"] + self.within_s) * 1000
+        return None
+
+
+class RiseAlertProcessor(OrderedProcessor):
+    """One alert per run of strictly rising readings lasting ``duration`` seconds."""
+
+    buffer_ddl = "epoch_s bigint, seq bigint, level double"
+    output_columns = ("id", "run_start", "alert_epoch")
+
+    def __init__(self, duration_s: int = 5) -> None:
+        super().__init__()
+        self.duration_s = duration_s
+
+    def on_row(self, key, row, state):
+        last = state.get("last_level")
+        if last is None or not (row["level"] > last):
+            state["run_start"] = row["epoch_s"]
+            state["alerted"] = False
+        state["last_level"] = row["level"]
+        if not state["alerted"] and row["epoch_s"] >= state["run_start"] + self.duration_s:
+            state["alerted"] = True
+            return [(key[0], state["run_start"], state["run_start"] + self.duration_s)]
+        return []
+
+
+class ReconcileProcessor(OrderedProcessor):
+    """Payments and receipts of one transaction id, matched within a tolerance."""
+
+    buffer_ddl = "epoch_s bigint, seq bigint, side string, order_id bigint, pay_channel string"
+    output_columns = ("tx_id", "status", "order_id", "pay_channel")
+
+    def __init__(self, tolerance_s: int = 300) -> None:
+        super().__init__()
+        self.tol = tolerance_s
+
+    def on_row(self, key, row, state):
+        if state.get("matched"):
+            return []
+        if row["side"] == "pay":
+            state.setdefault("pays", []).append([row["epoch_s"], row["seq"], row["order_id"]])
+        else:
+            state.setdefault("recs", []).append([row["epoch_s"], row["pay_channel"]])
+        pays, recs = state.get("pays", []), state.get("recs", [])
+        if any(abs(p[0] - r[0]) <= self.tol for p in pays for r in recs):
+            state["matched"] = True
+            first_pay = min(pays, key=lambda p: (p[0], p[1]))
+            first_rec = min(recs, key=lambda r: (r[0], r[1] or ""))
+            state["pays"], state["recs"] = [], []
+            return [(key[0], "matched", first_pay[2], first_rec[1])]
+        return []
+
+    def on_watermark(self, key, state, wm):
+        if state.get("matched"):
+            return []
+        out = []
+        pays, recs = state.get("pays", []), state.get("recs", [])
+        if pays and not state.get("pay_only") and wm >= (max(p[0] for p in pays) + self.tol) * 1000:
+            state["pay_only"] = True
+            first_pay = min(pays, key=lambda p: (p[0], p[1]))
+            out.append((key[0], "pay_only", first_pay[2], None))
+        if recs and not state.get("receipt_only") and wm >= (max(r[0] for r in recs) + self.tol) * 1000:
+            state["receipt_only"] = True
+            first_rec = min(recs, key=lambda r: (r[0], r[1] or ""))
+            out.append((key[0], "receipt_only", None, first_rec[1]))
+        return out
+
+    def wake_at(self, state):
+        if state.get("matched"):
+            return None
+        times = []
+        if state.get("pays") and not state.get("pay_only"):
+            times.append((max(p[0] for p in state["pays"]) + self.tol) * 1000)
+        if state.get("recs") and not state.get("receipt_only"):
+            times.append((max(r[0] for r in state["recs"]) + self.tol) * 1000)
+        return min(times) if times else None
+
+
+class FirstSightingProcessor(StatefulProcessor):
+    """Per (hour, slot): emit the first-arriving row once; forget it after the hour closes."""
+
+    output_columns = ("hs", "slot", "user_id", "seq")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "hour_end bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if self.seen.exists():
+            for _ in rows:
+                pass
+            return iter([])
+        first = None
+        for pdf in rows:
+            i = pdf["seq"].idxmin()
+            cand = (int(pdf.at[i, "seq"]), int(pdf.at[i, "user_id"]))
+            if first is None or cand < first:
+                first = cand
+        hs, slot = int(key[0]), int(key[1])
+        hour_end_ms = (hs + 3600) * 1000
+        self.seen.update((hour_end_ms,))
+        self.handle.registerTimer(hour_end_ms)
+        return iter([pd.DataFrame([(hs, slot, first[1], first[0])], columns=list(self.output_columns))])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.seen.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Per word: number each occurrence in (seq, pos) order, continuing a stored count."""
+
+    output_columns = ("seq", "pos", "word", "n")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "pos"])
+        start = self.count.get()[0] if self.count.exists() else 0
+        n = len(batch)
+        self.count.update((start + n,))
+        out = pd.DataFrame({"seq": batch["seq"].astype("int64").values, "pos": batch["pos"].astype("int32").values,
+                            "word": key[0], "n": range(start + 1, start + n + 1)})
+        out["n"] = out["n"].astype("int64")
+        return iter([out])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        return iter([])
+
+    def close(self) -> None:
+        pass

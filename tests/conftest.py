@@ -15,15 +15,11 @@ time.tzset()
 @pytest.fixture(scope="session")
 def spark():
     from eventlens.session import build_session
-    extra = {}
+    session = build_session("eventlens-tests", master="local[8]", shuffle_partitions=8)
     # Tests run on one machine: a scratch checkpoint folder stands in for the
     # cluster's shared one when the session does not name one.
-    from pyspark.sql import SparkSession
-    active = SparkSession.getActiveSession()
-    session = build_session("eventlens-tests", master="local[8]", shuffle_partitions=8, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventlens-ckpt-"))
-    del active
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     yield session
 
 
