@@ -10,8 +10,10 @@ function with the same :class:`StreamRun` resumes from its checkpoint.
 
 Windowed counts use Spark's streaming aggregation in append mode: a window is
 emitted once, after the watermark passes its end. Long sliding windows are
-chained over five-second panes, so a row updates one pane instead of hundreds
-of windows. Rankings are taken per micro-batch from the windows closed in that
+chained over panes: up to a dozen windows per pane, Spark's sliding window
+runs over the pane counts; beyond that (one-hour windows by five seconds), only
+pane counts are kept as state and windows are built per micro-batch once the
+watermark closes them (:mod:`eventlens.streaming.panes`). Rankings are taken per micro-batch from the windows closed in that
 batch (a window's rows are always emitted together). Order-sensitive jobs use
 the processors of :mod:`eventlens.streaming.stateful`.
 """
@@ -28,12 +30,14 @@ from eventlens.operators.ranking import top_n
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table_stream, schema_of
 from eventlens.streaming import stateful
-from eventlens.streaming.runner import (DEFAULT_DELAY, END_OF_INPUT_EPOCH_S, StreamRun, close_input, drop_end,
+from eventlens.streaming.panes import PaneWindowWriter, pane_counts
+from eventlens.streaming.runner import (DEFAULT_DELAY, END_OF_INPUT_EPOCH_S, FLUSH_EPOCH_S, StreamRun, close_input, drop_end,
                                         keep, read_output, require_rocksdb, run_available, start_appending,
                                         with_control)
 
-# An access-log line whose time is the end-of-input moment.
+# Access-log lines whose times are the end-of-input moment and the flush moment.
 END_OF_INPUT_LOG_LINE = "- - - 31/12/9999:23:59:59 +0000 - -"
+FLUSH_LOG_LINE = "- - - 01/12/9999:23:59:59 +0000 - -"
 
 
 def event_rows(spark: SparkSession, data: DataFrame, run: StreamRun, ts, delay: str) -> DataFrame:
@@ -94,11 +98,6 @@ def channel_stats_stream(rows: DataFrame) -> DataFrame:
                       "channel", "behavior", "n")
 
 
-def ad_clicks_stream(rows: DataFrame, keys: list[str]) -> DataFrame:
-    wins = pane_window_counts(drop_end(rows), keys, "5 seconds", "1 hour", "5 seconds")
-    return wins.select("window_end", *keys, "n")
-
-
 # --- order-sensitive jobs -------------------------------------------------------
 
 _ALERT_SCHEMA = "user_id bigint, first_epoch bigint, first_seq bigint, second_epoch bigint, second_seq bigint"
@@ -215,18 +214,33 @@ def stream_channel_stats(spark, source_dir, run=None, delay=DEFAULT_DELAY, close
                                           "behavior string, n bigint")
 
 
+def _start_pane_windows(spark, run, rows, keys, size, slide, pane, finish=None):
+    writer = PaneWindowWriter(spark, run, keys, size, slide, pane, finish)
+    return (pane_counts(rows, keys, pane).writeStream.foreachBatch(writer)
+            .option("checkpointLocation", run.checkpoint).outputMode("append")
+            .trigger(availableNow=True).start())
+
+
+def _ad_clicks_run(spark, source_dir, run, keys, delay, close, max_files):
+    def starts():
+        rows = event_rows(spark, read_table_stream(spark, source_dir, "ad_clicks", max_files), run, _seconds(), delay)
+        return [_start_pane_windows(spark, run, rows, keys, 3600, 5, 5)]
+
+    _close_and_finish(spark, run, schema_of("ad_clicks"),
+                      [{"epoch_s": END_OF_INPUT_EPOCH_S}, {"epoch_s": FLUSH_EPOCH_S}], starts, close)
+
+
 def stream_ad_clicks_by_province(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+    """Clicks per province in one-hour windows sliding by five seconds, from five-second panes."""
     run = run or StreamRun.fresh(spark, "ad_clicks_by_province")
-    _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, "ad_clicks", max_files),
-                  "ad_clicks", _seconds(), lambda rows: ad_clicks_stream(rows, ["province"]), delay=delay, close=close)
+    _ad_clicks_run(spark, source_dir, run, ["province"], delay, close, max_files)
     return read_output(spark, run.output, "window_end timestamp, province string, n bigint")
 
 
 def stream_ad_clicks_by_province_ad(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+    """Clicks per province and ad in one-hour windows sliding by five seconds, from five-second panes."""
     run = run or StreamRun.fresh(spark, "ad_clicks_by_province_ad")
-    _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, "ad_clicks", max_files),
-                  "ad_clicks", _seconds(), lambda rows: ad_clicks_stream(rows, ["province", "ad_id"]),
-                  delay=delay, close=close)
+    _ad_clicks_run(spark, source_dir, run, ["province", "ad_id"], delay, close, max_files)
     return read_output(spark, run.output, "window_end timestamp, province string, ad_id bigint, n bigint")
 
 
@@ -239,14 +253,12 @@ def stream_hot_urls(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True
         parsed = parse_access_log(with_control(spark, read_table_stream(spark, source_dir, "access_log", max_files),
                                                run))
         good = parsed.where(F.col("reason").isNull()).withWatermark("ts", delay)
-        wins = pane_window_counts(drop_end(good), ["url"], "5 seconds", "10 minutes", "5 seconds")
-        main = start_appending(wins.select("window_end", "url", "n"), run.output, run.checkpoint,
-                               rank_closed_windows("url"))
+        main = _start_pane_windows(spark, run, good, ["url"], 600, 5, 5, rank_closed_windows("url"))
         bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
         quarantine = start_appending(bad, run.output_for("quarantine"), run.checkpoint_for("quarantine"))
         return [main, quarantine]
 
-    _close_and_finish(spark, run, schema, {"line": END_OF_INPUT_LOG_LINE}, starts, close)
+    _close_and_finish(spark, run, schema, [{"line": END_OF_INPUT_LOG_LINE}, {"line": FLUSH_LOG_LINE}], starts, close)
     return read_output(spark, run.output, "window_end timestamp, rank int, url string, n bigint")
 
 

@@ -30,6 +30,11 @@ from eventlens.session import new_run_dir, ship_package
 
 # Event time of the end-of-input marker: 9999-12-31 23:59:59 UTC.
 END_OF_INPUT_EPOCH_S = 253402300799
+# Event time of the flush row that pane-store jobs add to the end marker,
+# 30 days earlier (9999-12-01 23:59:59 UTC): the watermark the end marker sets
+# passes it for any delay under 30 days, so its pane is emitted and closes
+# every window before it.
+FLUSH_EPOCH_S = END_OF_INPUT_EPOCH_S - 30 * 86400
 DEFAULT_DELAY = "2 days"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -85,10 +90,11 @@ def with_control(spark: SparkSession, data: DataFrame, run: StreamRun) -> DataFr
     return data.unionByName(control)
 
 
-def close_input(spark: SparkSession, run: StreamRun, schema: StructType, marker: dict) -> None:
-    """Append the end-of-input marker row to the control folder."""
-    row = tuple(marker.get(f.name) for f in schema.fields)
-    spark.createDataFrame([row], schema).write.mode("append").parquet(run.control)
+def close_input(spark: SparkSession, run: StreamRun, schema: StructType, marker: dict | list[dict]) -> None:
+    """Append the end-of-input marker row (or rows) to the control folder."""
+    markers = marker if isinstance(marker, list) else [marker]
+    rows = [tuple(m.get(f.name) for f in schema.fields) for m in markers]
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(run.control)
 
 
 def foreach_batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
