@@ -31,6 +31,7 @@ from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table_stream, schema_of
 from eventlens.streaming import stateful
 from eventlens.streaming.panes import PaneWindowWriter, pane_counts
+from eventlens.streaming.sightings import FirstSightingWriter, delay_seconds
 from eventlens.streaming.runner import (DEFAULT_DELAY, END_OF_INPUT_EPOCH_S, FLUSH_EPOCH_S, StreamRun, close_input, drop_end,
                                         keep, read_output, require_rocksdb, run_available, start_appending,
                                         with_control)
@@ -153,12 +154,10 @@ def reconcile_stream(rows: DataFrame, tolerance_s: int = 300) -> DataFrame:
         "Append", "EventTime")
 
 
-def new_visitors_stream(rows: DataFrame) -> DataFrame:
-    r = drop_end(rows).select(floor_to(F.col("epoch_s"), 3600).alias("hs"),
-                              visitor_slot("user_id").alias("slot"), "user_id", "seq", "ts")
-    out = r.groupBy("hs", "slot").transformWithStateInPandas(
-        stateful.FirstSightingProcessor(), "hs bigint, slot bigint, user_id bigint, seq bigint", "Append", "EventTime")
-    return out.select(_seconds(F.col("hs") + F.lit(3600)).alias("window_end"), "slot", "user_id", "seq")
+def new_visitor_rows(rows: DataFrame) -> DataFrame:
+    """Hour, visitor slot, user, arrival number and event time of each input row."""
+    return drop_end(rows).select(floor_to(F.col("epoch_s"), 3600).alias("hs"),
+                                 visitor_slot("user_id").alias("slot"), "user_id", "seq", "epoch_s")
 
 
 def running_word_count_stream(lines: DataFrame) -> DataFrame:
@@ -303,10 +302,18 @@ def stream_sensor_rise_alerts(spark, source_dir, run=None, delay=DEFAULT_DELAY,
 
 
 def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+    """First sightings per hour and visitor slot, emitted in the micro-batch that brings them."""
     run = run or StreamRun.fresh(spark, "new_visitors")
-    return _tws_run(spark, run, "user_behavior", new_visitors_stream,
-                    "window_end timestamp, slot bigint, user_id bigint, seq bigint", source_dir, delay, close,
-                    max_files)
+    writer = FirstSightingWriter(spark, run, delay_seconds(delay))
+
+    def starts():
+        rows = with_control(spark, read_table_stream(spark, source_dir, "user_behavior", max_files), run) \
+            .withColumn("ts", _seconds())
+        return [new_visitor_rows(rows).writeStream.foreachBatch(writer)
+                .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()]
+
+    _close_and_finish(spark, run, schema_of("user_behavior"), {"epoch_s": END_OF_INPUT_EPOCH_S}, starts, close)
+    return read_output(spark, run.output, "window_end timestamp, slot bigint, user_id bigint, seq bigint")
 
 
 def stream_reconcile_payments(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None,

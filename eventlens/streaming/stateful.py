@@ -367,40 +367,6 @@ class ReconcileProcessor(OrderedProcessor):
         return min(times) if times else None
 
 
-class FirstSightingProcessor(StatefulProcessor):
-    """Per (hour, slot): emit the first-arriving row once; forget it after the hour closes."""
-
-    output_columns = ("hs", "slot", "user_id", "seq")
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.seen = handle.getValueState("seen", "hour_end bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.seen.exists():
-            for _ in rows:
-                pass
-            return iter([])
-        first = None
-        for pdf in rows:
-            i = pdf["seq"].idxmin()
-            cand = (int(pdf.at[i, "seq"]), int(pdf.at[i, "user_id"]))
-            if first is None or cand < first:
-                first = cand
-        hs, slot = int(key[0]), int(key[1])
-        hour_end_ms = (hs + 3600) * 1000
-        self.seen.update((hour_end_ms,))
-        self.handle.registerTimer(hour_end_ms)
-        return iter([pd.DataFrame([(hs, slot, first[1], first[0])], columns=list(self.output_columns))])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.seen.clear()
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
 class RunningCountProcessor(StatefulProcessor):
     """Per word: number each occurrence in (seq, pos) order, continuing a stored count."""
 

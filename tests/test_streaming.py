@@ -63,3 +63,11 @@ def test_login_fail_repeats_resume(spark, sf0001, tmp_path):
     got = _resume(spark, jobs.stream_login_fail_repeats, src, "logins", add_rest)
     want = logins.login_fail_repeats(read_table(spark, src, "logins"))
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_new_visitors_resume_emits_each_slot_once(spark, sf0001, tmp_path):
+    src = str(tmp_path)
+    add_rest = _split(sf0001, "user_behavior", src, "seq")
+    got = _resume(spark, jobs.stream_new_visitors, src, "nv", add_rest)
+    assert got.groupBy("window_end", "slot").count().where("count > 1").count() == 0
+    assert _rows(got) == _rows(shop.new_visitors(read_table(spark, src, "user_behavior")))
