@@ -55,14 +55,18 @@ def parse_delimited(lines: DataFrame, fields: Sequence[Field], line_col: str = "
     parts = F.split(F.col(line_col), sep if sep not in ".|*+?^$()[]{}\\" else "\\" + sep, -1)
     d = lines.select(*keep, F.col(line_col).alias("line"), parts.alias("_f"))
     enough = F.size("_f") >= len(fields)
-    cols, checks = [], []
+    cols, flags, labels = [], [enough], [F.lit("too_few_fields")]
     for i, fld in enumerate(fields):
-        value, valid = _typed(F.col("_f")[i], fld)
+        value, valid = _typed(F.get(F.col("_f"), i), fld)
         cols.append(F.when(enough, value).alias(fld.name))
-        checks.append((fld.name, valid))
-    reason = F.when(~enough, F.lit("too_few_fields"))
-    for name, valid in checks:
-        reason = reason.when(~valid, F.lit(f"bad_{name}"))
+        if fld.kind != "string":
+            flags.append(valid)
+            labels.append(F.lit(f"bad_{fld.name}"))
+    # The first failing check names the reason. Every check is an array element,
+    # evaluated for each line, so Spark computes the split once for all of them
+    # (conditional branches would repeat it after filters are pushed down).
+    first_bad = F.array_position(F.array(*flags), False)
+    reason = F.element_at(F.array(F.lit(None).cast("string"), *labels), (first_bad + F.lit(1)).cast("int"))
     out = d.select(*keep, *cols, "line", reason.alias("reason"))
     if time_field:
         out = out.withColumn("ts", F.timestamp_seconds(time_field))
