@@ -10,10 +10,10 @@ function with the same :class:`StreamRun` resumes from its checkpoint.
 
 Windowed counts use Spark's streaming aggregation in append mode: a window is
 emitted once, after the watermark passes its end. Long sliding windows are
-chained over panes: up to a dozen windows per pane, Spark's sliding window
-runs over the pane counts; beyond that (one-hour windows by five seconds), only
-pane counts are kept as state and windows are built per micro-batch once the
-watermark closes them (:mod:`eventlens.streaming.panes`). Rankings are taken per micro-batch from the windows closed in that
+kept as pane counts only (five minutes for hot items, five seconds for URLs and
+ad clicks); windows are built per micro-batch once the watermark closes them
+(:mod:`eventlens.streaming.panes`), so state does not grow with the number of
+windows per row. Rankings are taken per micro-batch from the windows closed in that
 batch (a window's rows are always emitted together). Order-sensitive jobs use
 the processors of :mod:`eventlens.streaming.stateful`.
 """
@@ -72,18 +72,6 @@ def unique_visitors_stream(rows: DataFrame) -> DataFrame:
     return agg.select(F.col("h.end").alias("window_end"), "n")
 
 
-def pane_window_counts(rows: DataFrame, keys: list[str], pane: str, size: str, slide: str) -> DataFrame:
-    """Counts per key and sliding window, chained over tumbling panes."""
-    panes = rows.groupBy(F.window("ts", pane).alias("p"), *keys).agg(F.count(F.lit(1)).alias("_c"))
-    wins = panes.groupBy(F.window(F.window_time("p"), size, slide).alias("w"), *keys).agg(F.sum("_c").alias("n"))
-    return wins.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n")
-
-
-def hot_items_stream(rows: DataFrame) -> DataFrame:
-    views = drop_end(keep(rows, F.col("behavior") == F.lit("pv")))
-    return pane_window_counts(views, ["item_id"], "5 minutes", "1 hour", "5 minutes")
-
-
 def rank_closed_windows(key: str, n: int = 3):
     """Per micro-batch: the top ``n`` keys of each window closed in that batch."""
     def transform(batch: DataFrame) -> DataFrame:
@@ -197,10 +185,19 @@ def stream_unique_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, clo
 
 
 def stream_hot_items(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+    """Top three items by page views per hour sliding by five minutes, from five-minute panes."""
     run = run or StreamRun.fresh(spark, "hot_items")
-    _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, "user_behavior", max_files),
-                  "user_behavior", _seconds(), hot_items_stream, rank_closed_windows("item_id"),
-                  delay=delay, close=close)
+
+    def starts():
+        rows = event_rows(spark, read_table_stream(spark, source_dir, "user_behavior", max_files), run, _seconds(),
+                          delay)
+        # Control rows (end marker and flush row) pass the page-view filter.
+        views = rows.where(F.coalesce(F.col("behavior") == F.lit("pv"), F.lit(False))
+                           | (F.col("ts") >= F.timestamp_seconds(F.lit(FLUSH_EPOCH_S))))
+        return [_start_pane_windows(spark, run, views, ["item_id"], 3600, 300, 300, rank_closed_windows("item_id"))]
+
+    _close_and_finish(spark, run, schema_of("user_behavior"),
+                      [{"epoch_s": END_OF_INPUT_EPOCH_S}, {"epoch_s": FLUSH_EPOCH_S}], starts, close)
     return read_output(spark, run.output, "window_end timestamp, rank int, item_id bigint, n bigint")
 
 
