@@ -71,7 +71,7 @@ login_fail_consecutive_job = _job(login_fail_consecutive)
 login_failures_by_ip_job = _job(login_failures_by_ip)
 
 
-# --- Reference SQL (DuckDB) over a table named logins ------------------------
+# --- The same results in SQL (DuckDB) over a table named logins ------------------------
 
 LOGIN_FAIL_REPEATS_SQL = """
 WITH f AS (SELECT user_id, epoch_s, seq,

@@ -49,7 +49,7 @@ def channel_window_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return channel_window_rows(read_table(spark, base_dir, "marketing_events"))
 
 
-# --- Reference SQL (DuckDB) over a table named marketing_events --------------
+# --- The same results in SQL (DuckDB) over a table named marketing_events --------------
 
 CHANNEL_STATS_SQL = """
 WITH w AS (SELECT channel, behavior,

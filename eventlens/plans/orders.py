@@ -147,7 +147,7 @@ def hourly_pay_channel_totals_job(spark: SparkSession, base_dir: str) -> DataFra
                                      read_table(spark, base_dir, "order_events"))
 
 
-# --- Reference SQL (DuckDB) over tables order_events and receipts ------------
+# --- The same results in SQL (DuckDB) over tables order_events and receipts ------------
 
 _NEXT_PAY_SQL = """
 SELECT order_id, event_type, epoch_s, seq,

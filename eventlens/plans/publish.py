@@ -82,7 +82,7 @@ def index_login_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.indexed_contents(login_alert_documents(read_table(spark, base_dir, "logins")))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------
+# --- The same results in SQL (DuckDB) ---------------------------------------------------
 
 PUBLISH_SENSOR_LINES_SQL = """
 SELECT 'sensor_lines' AS topic, CAST(NULL AS VARCHAR) AS key,

@@ -186,7 +186,7 @@ late_rows_side_output_job = _job(late_rows_side_output)
 window_revisions_job = _job(window_revisions)
 
 
-# --- Reference SQL (DuckDB) over a table named sensor_readings ---------------
+# --- The same results in SQL (DuckDB) over a table named sensor_readings ---------------
 
 SENSOR_THRESHOLD_EVENTS_SQL = "SELECT id, epoch_s, level, seq FROM sensor_readings WHERE level < 4 OR level > 8"
 

@@ -184,7 +184,7 @@ category_daily_visitors_job = _job(category_daily_visitors)
 watermark_window_counts_job = _job(watermark_window_counts)
 
 
-# --- Reference SQL (DuckDB dialect) over a table named user_behavior ---------
+# --- The same results in SQL (DuckDB dialect) over a table named user_behavior ---------
 
 HOT_ITEMS_SQL = """
 WITH v AS (SELECT item_id, epoch_s - epoch_s % 300 AS p FROM user_behavior WHERE behavior = 'pv'),

@@ -37,7 +37,7 @@ def hot_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_urls(read_table(spark, base_dir, "access_log"))
 
 
-# --- Reference SQL (DuckDB) over a table named access_log ---------------------
+# --- The same results in SQL (DuckDB) over a table named access_log ---------------------
 
 ACCESS_RECORDS_SQL = """
 WITH f AS (SELECT seq, line, string_split(line, ' ') AS f FROM access_log),

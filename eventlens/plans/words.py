@@ -80,7 +80,7 @@ def running_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_word_count(read_table(spark, base_dir, "text_lines"))
 
 
-# --- Reference SQL (DuckDB) over a table named text_lines --------------------
+# --- The same results in SQL (DuckDB) over a table named text_lines --------------------
 
 _OCCURRENCES_SQL = """
 SELECT seq, CAST(generate_subscripts(ws, 1) AS INTEGER) AS pos, unnest(ws) AS word

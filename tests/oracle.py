@@ -58,7 +58,7 @@ def sql_rows(base_dir: str, sql: str):
 def assert_same(df, base_dir: str, sql: str, min_rows: int = 1):
     got = spark_rows(df)
     want = sql_rows(base_dir, sql)
-    assert sum(want.values()) >= min_rows, "the reference query returned too few rows"
+    assert sum(want.values()) >= min_rows, "the SQL statement returned too few rows"
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
