@@ -71,3 +71,24 @@ def test_new_visitors_resume_emits_each_slot_once(spark, sf0001, tmp_path):
     got = _resume(spark, jobs.stream_new_visitors, src, "nv", add_rest)
     assert got.groupBy("window_end", "slot").count().where("count > 1").count() == 0
     assert _rows(got) == _rows(shop.new_visitors(read_table(spark, src, "user_behavior")))
+
+
+def test_pane_writer_replayed_batch_does_not_double_count(spark):
+    from eventlens.streaming.panes import PaneWindowWriter
+    from eventlens.streaming.runner import FLUSH_EPOCH_S, read_output
+
+    run = StreamRun.fresh(spark, "replay")
+    writer = PaneWindowWriter(spark, run, ["k"], size=20, slide=5, pane=5)
+    first = spark.createDataFrame([(0, "a", 2), (5, "a", 1), (10, "b", 4)], "pane_start long, k string, c long")
+    flush = spark.createDataFrame([(FLUSH_EPOCH_S - FLUSH_EPOCH_S % 5, None, 1)], "pane_start long, k string, c long")
+    writer(first, 0)
+    writer(first, 0)  # the same batch again, as after a failure before its commit
+    writer(flush, 1)
+    got = Counter((r.k, r.window_end.timestamp(), r.n) for r in read_output(spark, run.output).collect())
+    want = Counter()
+    for start in range(-15, 15, 5):
+        for k in ("a", "b"):
+            n = sum(c for p, kk, c in [(0, "a", 2), (5, "a", 1), (10, "b", 4)] if kk == k and start <= p < start + 20)
+            if n:
+                want[(k, float(start + 20), n)] += 1
+    assert got == want
