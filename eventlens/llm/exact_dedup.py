@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.texts import keep_rows
+from eventlens.llm.texts import keep_rows, row_hash
 from eventlens.storage import materialize
 
 
@@ -47,15 +47,15 @@ class DigestIndex:
 def dedup_batch(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Judge each row of ``docs (doc_id, text, ...)`` and add the new texts to the index.
 
-    Returns one row per document: ``doc_id``, ``text_hash`` (xxhash64 of the
-    text), ``digest``, ``keep_id`` (the document that stays for this text),
+    Returns one row per document: ``doc_id``, ``text_hash`` (see
+    ``row_hash``), ``digest``, ``keep_id`` (the document that stays for this text),
     ``group_size`` (copies in this batch) and ``kept``. Of equal texts in a
     batch the largest doc_id stays; of rows that repeat a doc_id and its text,
     one; a text known from an earlier batch is not kept again. A null text
     equals an empty one, and a null doc_id stays only where its group has no other.
     """
     rows = materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_digest("text").alias("digest"))
+        docs.select("doc_id", row_hash().alias("text_hash"), text_digest("text").alias("digest"))
         .withColumn("row", F.monotonically_increasing_id()), "digests")
     texts = rows.groupBy("digest").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
@@ -76,4 +76,4 @@ def fresh_index(spark: SparkSession) -> DigestIndex:
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that stay after ``dedup_batch``, with their own columns."""
-    return keep_rows(docs, dedup_batch(docs, index).where("kept"))
+    return keep_rows(docs, dedup_batch(docs, index))

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
-from eventlens.llm.texts import keep_rows
+from eventlens.llm.texts import keep_rows, row_hash, row_id
 from eventlens.storage import materialize
 
-#: Ratio between the bounds of a size band, and slices expected to stay intact at the threshold itself.
-BAND, INTACT = 1.4, 14
+#: Ratio between the bounds of a size band.
+BAND = 1.4
 #: Documents and shingles of one side of a comparison that a task holds at once.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 2_000_000
 #: Words of 64 bits in the sketch that precedes an exact comparison.
@@ -65,19 +65,19 @@ def most_differences(a: int, b: int, similarity: Fraction) -> int:
     return math.floor((a + b) * (1 - similarity) / (1 + similarity))
 
 
-def band_keys(hashes: np.ndarray, band: int, similarity: Fraction, slices: int) -> list[int]:
+def band_keys(hashes: np.ndarray, band: int, similarity: Fraction, slices: int, intact: int) -> list[int]:
     """The slice keys of a set in one size band.
 
     With d differences allowed in the band, a slice covers the share f of all
-    hashes for which ``slices * (1 - f) ** d`` is ``INTACT``. The chance that a
-    similar pair meets under no key is then below exp(-INTACT), one in a
-    million, at the threshold and falls fast above it.
+    hashes for which ``slices * (1 - f) ** d`` is ``intact``. The chance that a
+    similar pair meets under no key is then below exp(-intact) at the threshold
+    itself and falls fast above it.
     """
     top = math.floor(BAND ** (band + 1))
     differences = most_differences(top, top, similarity)
     if differences == 0:
         return [int(np.bitwise_xor.reduce(_mix(hashes + np.uint64(band))).view(np.int64))]
-    share = 1 - (INTACT / slices) ** (1 / differences)
+    share = 1 - (intact / slices) ** (1 / differences)
     limit = np.uint64(int(share * 2**64))
     keys = np.empty(slices, np.uint64)
     step = max(1, 1_000_000 // len(hashes))
@@ -88,19 +88,19 @@ def band_keys(hashes: np.ndarray, band: int, similarity: Fraction, slices: int)
     return _mix(keys ^ _mix(_ODD[:slices] + np.uint64(band))).view(np.int64).tolist()
 
 
-def set_keys(hashes: np.ndarray, similarity: Fraction, slices: int) -> list[int]:
+def set_keys(hashes: np.ndarray, similarity: Fraction, slices: int, intact: int) -> list[int]:
     """Keys in the set's own size band, and in the next where a larger partner may lie there."""
     band = math.floor(math.log(len(hashes)) / math.log(BAND))
     largest = math.floor(len(hashes) / similarity)
     last = math.floor(math.log(largest) / math.log(BAND))
-    return [key for b in range(band, last + 1) for key in band_keys(hashes, b, similarity, slices)]
+    return [key for b in range(band, last + 1) for key in band_keys(hashes, b, similarity, slices, intact)]
 
 
 def _set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def describe_sets(docs: DataFrame, width: int, similarity: Fraction, slices: int) -> DataFrame:
+def describe_sets(docs: DataFrame, width: int, similarity: Fraction, slices: int, intact: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, set_id, keys`` for each document; empty sets have no id."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,12 +110,12 @@ def describe_sets(docs: DataFrame, width: int, similarity: Fraction, slices: int
                 hashes = shingle_set(text.as_py(), width)
                 sizes.append(len(hashes))
                 ids.append(_set_id(hashes) if len(hashes) else None)
-                keys.append(set_keys(hashes, similarity, slices) if len(hashes) else [])
+                keys.append(set_keys(hashes, similarity, slices, intact) if len(hashes) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "keys"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), row_hash().alias("text_hash"), "text")
     return rows.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>")
 
 
@@ -172,8 +172,8 @@ def _compare(docs: DataFrame, members: DataFrame, width: int, similarity: Fracti
                 F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                 F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bundles)))
                 .otherwise(F.col("root")).alias("task")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    with_text = dealt.join(texts, dealt["doc_id"].eqNullSafe(texts["id"]) & (dealt["text_hash"] == texts["hash"]))
+    texts = docs.select(row_id().alias("id"), row_hash().alias("text_hash"), "text")
+    with_text = dealt.withColumn("id", row_id()).join(texts, ["id", "text_hash"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -189,20 +189,22 @@ def _compare(docs: DataFrame, members: DataFrame, width: int, similarity: Fracti
                 found += [(ids[i], ids[j]) for i, j in similar_pairs(left, right, similarity)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return with_text.drop("id", "hash").groupBy("task", "first", "second").applyInPandas(compare, "a long, b long")
+    return with_text.drop("id", "doc_id", "text_hash").groupBy("task", "first", "second").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
-                    slices: int = 128) -> DataFrame:
+                    slices: int = 64, intact: int = 10) -> DataFrame:
     """Group the documents of ``docs (doc_id, text, ...)`` whose shingle sets are linked.
 
     Two documents link when the Jaccard similarity of their sets reaches
-    ``similarity``; a group holds all that links connect. Returns a row for each
+    ``similarity``; a group holds all that links connect. ``slices`` and
+    ``intact`` set the keys for each size band and the chance to miss a pair (see
+    ``band_keys``). Returns a row for each
     document: ``doc_id, text_hash, n_shingles, set_id, component_id`` with the
     smallest doc_id of its group. Documents without words stand alone, and a
     group without any doc_id has a null component.
     """
-    described = materialize(describe_sets(docs, width, similarity, slices), "shingle-keys")
+    described = materialize(describe_sets(docs, width, similarity, slices, intact), "shingle-keys")
     # One document stands for each distinct set, so copies meet no one twice.
     sets = described.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("doc"), F.any_value("keys").alias("keys"))
@@ -224,7 +226,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Frac
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` with one document of each group: the one with the smallest doc_id."""
+    """The rows of ``docs`` with one document of each group: the one with the smallest doc_id.
+
+    Documents without words and those without a doc_id in their group stay.
+    """
     found = near_duplicates(docs, **options)
-    stays = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, stays)
+    return keep_rows(docs, found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

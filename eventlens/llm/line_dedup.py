@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.llm.texts import row_hash, row_id
 from eventlens.storage import materialize
 
 
@@ -81,14 +82,13 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10) -> Da
     ``kept_text`` has the other lines joined by a line feed. Blank lines always
     stay. A row counts as one document, also where rows repeat.
     """
-    hashed = F.xxhash64("text").alias("text_hash")
-    keyed = materialize(docs.select("doc_id", hashed, line_keys("text").alias("keys")), "line-keys")
+    names = [row_id().alias("id"), row_hash().alias("hash")]
+    keyed = materialize(docs.select(*names, line_keys("text").alias("keys")), "line-keys")
     runs.add(keyed)
     common = materialize(runs.counts().where(F.col("n_docs") >= min_docs).select("key"), "common-lines")
     found = (
-        keyed.select("doc_id", "text_hash", F.explode(F.array_distinct("keys")).alias("key"))
-        .join(common, "key").groupBy("doc_id", "text_hash").agg(F.collect_set("key").alias("common")))
-    found = found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "common")
+        keyed.select("id", "hash", F.explode(F.array_distinct("keys")).alias("key"))
+        .join(common, "key").groupBy("id", "hash").agg(F.collect_set("key").alias("common")))
 
     @F.pandas_udf("n_lines long, n_dropped long, kept_text string")
     def rebuild(texts: pd.Series, common: pd.Series) -> pd.DataFrame:
@@ -100,7 +100,5 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10) -> Da
             out.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
         return pd.DataFrame(out, columns=["n_lines", "n_dropped", "kept_text"])
 
-    rows = docs.select("doc_id", hashed, "text")
-    same = rows["doc_id"].eqNullSafe(found["id"]) & (rows["text_hash"] == found["hash"])
-    return (rows.join(found, same, "left").select("doc_id", rebuild("text", "common").alias("lines"))
+    return (docs.select("doc_id", "text", *names).join(found, ["id", "hash"], "left").select("doc_id", rebuild("text", "common").alias("lines"))
             .select("doc_id", "lines.*"))

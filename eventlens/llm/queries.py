@@ -42,7 +42,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = _table(spark, folder, "documents")
-    return jaccard_join.near_duplicates(docs, 3, Fraction(9, 10), 64).select("doc_id", "n_shingles", "component_id")
+    return jaccard_join.near_duplicates(docs, 3, Fraction(9, 10), 64, 14).select("doc_id", "n_shingles", "component_id")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
