@@ -20,7 +20,7 @@ ORDER = ["epoch_s", "seq"]
 
 
 def _is_fail(col: str = "event_type"):
-    return F.coalesce(F.col(col) == F.lit("fail"), F.lit(False))
+    return F.col(col) == F.lit("fail")
 
 
 def _pairs(p: DataFrame) -> DataFrame:

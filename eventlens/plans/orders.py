@@ -37,7 +37,7 @@ def with_next_pay(orders: DataFrame, bucket_s: int = SCAN_BUCKET_S) -> DataFrame
 def order_pay_latency(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
     """Each create followed by its first later pay less than ``within_s`` seconds after it."""
     n = with_next_pay(orders, bucket_s)
-    hits = n.where(_is("event_type", "create") & F.col("next_pay").isNotNull()
+    hits = n.where((F.col("event_type") == "create") & F.col("next_pay").isNotNull()
                    & (F.col("next_pay.epoch_s") - F.col("epoch_s") < F.lit(within_s)))
     return hits.select("order_id", seconds_ts("epoch_s").alias("created_ts"),
                        seconds_ts("next_pay.epoch_s").alias("paid_ts"),
@@ -76,7 +76,7 @@ def daily_order_status(orders: DataFrame, within_s: int = PAY_WINDOW_S) -> DataF
 
 def payments_by_tx(orders: DataFrame) -> DataFrame:
     """One row per paid transaction id: ``tx_id, pay`` (earliest payment's epoch_s, seq, order_id)."""
-    pays = orders.where(_is("event_type", "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit("")))
+    pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit("")))
     return pays.groupBy("tx_id").agg(F.min(F.struct("epoch_s", "seq", "order_id")).alias("pay"))
 
 

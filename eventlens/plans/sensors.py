@@ -29,10 +29,9 @@ def sensor_threshold_events(readings: DataFrame, low: float = LOW_LEVEL, high: f
         .select("id", "epoch_s", "level", "seq")
 
 
-def sensor_sql_select(readings: DataFrame, view: str = "sensor_readings") -> DataFrame:
-    """Register the readings as a SQL view and select every row and column."""
-    readings.createOrReplaceTempView(view)
-    return readings.sparkSession.sql(f"SELECT id, epoch_s, level, seq FROM {view}")
+def sensor_sql_select(readings: DataFrame) -> DataFrame:
+    """Select every row and column in SQL, through a view that only this statement sees."""
+    return readings.sparkSession.sql("SELECT id, epoch_s, level, seq FROM {readings}", readings=readings)
 
 
 def sensor_window_contents(readings: DataFrame, window_s: int = 5) -> DataFrame:

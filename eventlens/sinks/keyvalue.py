@@ -15,18 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_rows(df: DataFrame, hash_name: str, field: Column, value: Column, order: Column | None = None) -> DataFrame:
-    """Rows ``hash, field, value`` (plus ``_order`` when given, for last-write-wins)."""
-    cols = [F.lit(hash_name).alias("hash"), field.cast("string").alias("field"), value.cast("string").alias("value")]
-    if order is not None:
-        cols.append(order.alias("_order"))
-    return df.select(*cols)
+def hash_rows(df: DataFrame, hash_name: str, field: Column, value: Column, order: Column) -> DataFrame:
+    """Rows ``hash, field, value`` and ``_order``, by which the last write of a field wins."""
+    return df.select(F.lit(hash_name).alias("hash"), field.cast("string").alias("field"),
+                     value.cast("string").alias("value"), order.alias("_order"))
 
 
 def final_contents(rows: DataFrame) -> DataFrame:
     """The store's contents after all writes: the last value per ``(hash, field)``."""
-    if "_order" not in rows.columns:
-        return rows.groupBy("hash", "field").agg(F.max("value").alias("value"))
     return rows.groupBy("hash", "field").agg(F.max_by("value", "_order").alias("value"))
 
 

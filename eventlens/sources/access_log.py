@@ -36,11 +36,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     f = F.split(F.col(line_col), " ", -1)
     parsed = lines.select(*keep, F.col(line_col).alias("line"), f.alias("_f"))
     enough = F.size("_f") >= MIN_FIELDS
-    ts = F.when(enough, log_time(F.col("_f")[3]))
+    ts = F.when(enough, log_time(F.get("_f", F.lit(3))))
     parsed = parsed.select(
         *keep,
-        F.col("_f")[0].alias("ip"), F.col("_f")[1].alias("user"), ts.alias("ts"),
-        F.col("_f")[5].alias("method"), F.col("_f")[6].alias("url"),
+        F.get("_f", F.lit(0)).alias("ip"), F.get("_f", F.lit(1)).alias("user"), ts.alias("ts"),
+        F.get("_f", F.lit(5)).alias("method"), F.get("_f", F.lit(6)).alias("url"),
         "line",
         F.when(~enough, F.lit("too_few_fields")).when(ts.isNull(), F.lit("bad_time")).alias("reason"),
     )

@@ -136,7 +136,9 @@ def sensor_rise_alerts_stream(rows: DataFrame, duration_s: int = 5) -> DataFrame
 
 def reconcile_stream(rows: DataFrame, tolerance_s: int = 300) -> DataFrame:
     """``rows``: payments and receipts as ``tx_id, side, epoch_s, seq, order_id, pay_channel, ts``."""
-    r = drop_end(rows).select("tx_id", "epoch_s", "seq", "side", "order_id", "pay_channel", "ts")
+    # Null-able integers travel as strings: pandas would turn them into floats.
+    r = drop_end(rows).select("tx_id", "epoch_s", F.col("seq").cast("string").alias("seq"), "side",
+                              F.col("order_id").cast("string").alias("order_id"), "pay_channel", "ts")
     return r.groupBy("tx_id").transformWithStateInPandas(
         stateful.ReconcileProcessor(tolerance_s), "tx_id string, status string, order_id bigint, pay_channel string",
         "Append", "EventTime")

@@ -27,14 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventlens.session import new_run_dir, ship_package
+from eventlens.storage import list_dirs, make_dirs
 
 # Event time of the end-of-input marker: 9999-12-31 23:59:59 UTC.
 END_OF_INPUT_EPOCH_S = 253402300799
 # Event time of the flush row that pane-store jobs add to the end marker,
-# 30 days earlier (9999-12-01 23:59:59 UTC): the watermark the end marker sets
-# passes it for any delay under 30 days, so its pane is emitted and closes
-# every window before it.
-FLUSH_EPOCH_S = END_OF_INPUT_EPOCH_S - 30 * 86400
+# 100 years earlier: the watermark the end marker sets passes it for any delay
+# in use, so its pane is emitted and closes every window before it.
+FLUSH_EPOCH_S = END_OF_INPUT_EPOCH_S - 36525 * 86400
 DEFAULT_DELAY = "2 days"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -80,7 +80,7 @@ class StreamRun:
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> StreamRun:
         run = cls(new_run_dir(spark, label))
-        os.makedirs(run.control, exist_ok=True)
+        make_dirs(spark, run.control)
         return run
 
 
@@ -121,9 +121,14 @@ def run_available(starts: Callable[[], list[StreamingQuery]]) -> None:
         q.awaitTermination()
 
 
+def has_batches(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch has been written below this folder or URI."""
+    return any(name.startswith("batch_id=") for name in list_dirs(spark, folder))
+
+
 def read_output(spark: SparkSession, out_dir: str, schema: StructType | str | None = None) -> DataFrame:
     """Everything a job appended, without the batch id."""
-    if not os.path.exists(out_dir) or not any(n.startswith("batch_id=") for n in os.listdir(out_dir)):
+    if not has_batches(spark, out_dir):
         if schema is None:
             raise FileNotFoundError(out_dir)
         return spark.createDataFrame([], schema)

@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.streaming.runner import StreamRun
+from eventlens.streaming.runner import StreamRun, has_batches
 
 HOUR = 3600
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
@@ -36,10 +36,6 @@ def delay_seconds(delay: str) -> int:
     return int(amount) * _UNITS[unit.lower().rstrip("s")]
 
 
-def _has_batches(folder: str) -> bool:
-    return os.path.isdir(folder) and any(n.startswith("batch_id=") for n in os.listdir(folder))
-
-
 class FirstSightingWriter:
     """``foreachBatch`` function over rows ``hs, slot, user_id, seq, epoch_s``.
 
@@ -53,7 +49,7 @@ class FirstSightingWriter:
         self.progress = run.output_for("progress")
 
     def _previous_max_epoch(self, batch_id: int) -> int | None:
-        if not _has_batches(self.progress):
+        if not has_batches(self.spark, self.progress):
             return None
         row = (self.spark.read.parquet(self.progress).where(F.col("batch_id") < F.lit(batch_id))
                .agg(F.max("max_epoch")).first())
@@ -73,7 +69,7 @@ class FirstSightingWriter:
         try:
             lo, hi, top = firsts.agg(F.min("hs"), F.max("hs"), F.max("_top")).first()
             new = firsts.select("window_end", "slot", "user_id", "seq")
-            if lo is not None and _has_batches(self.output):
+            if lo is not None and has_batches(self.spark, self.output):
                 seen = (self.spark.read.parquet(self.output)
                         .where((F.col("batch_id") < F.lit(batch_id))
                                & F.col("window_end").between(F.timestamp_seconds(F.lit(lo + HOUR)),

@@ -135,7 +135,7 @@ class OrderedProcessor(StatefulProcessor):
             wake.append(max(int(w), wm + 1))
         self._arm(min(wake) if wake else None)
         if out:
-            yield pd.DataFrame(out, columns=list(self.output_columns))
+            yield pd.DataFrame(out, columns=list(self.output_columns), dtype=object)
 
     def close(self) -> None:
         pass
