@@ -165,19 +165,20 @@ def _compare(docs: DataFrame, members: DataFrame, width: int, similarity: Fracti
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     # Small groups share a task with others: the bundle number replaces the root there.
     bundles = max(1, members.count() // BLOCK_DOCS)
-    dealt = (
+    # Once written, the table has a known size: Spark sends a small one to the texts and shuffles for a large one.
+    dealt = materialize(
         members.join(groups, "root").withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "text_hash", "set_id", "root", "block",
+        .select(row_id().alias("id"), "text_hash", "set_id", "root", "block",
                 F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                 F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bundles)))
-                .otherwise(F.col("root")).alias("task")))
+                .otherwise(F.col("root")).alias("task")), "comparisons")
     texts = docs.select(row_id().alias("id"), row_hash().alias("text_hash"), "text")
-    with_text = dealt.withColumn("id", row_id()).join(texts, ["id", "text_hash"])
+    with_text = dealt.join(texts, ["id", "text_hash"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, group in rows.drop_duplicates("set_id").groupby("root"):
+        for _, group in rows.drop_duplicates(["root", "set_id"]).groupby("root"):
             sets = {block: ([shingle_set(t.encode(), width) for t in part["text"]], part["set_id"].tolist())
                     for block, part in group.groupby("block")}
             if group["first"].iloc[0] == group["second"].iloc[0]:
@@ -189,7 +190,26 @@ def _compare(docs: DataFrame, members: DataFrame, width: int, similarity: Fracti
                 found += [(ids[i], ids[j]) for i, j in similar_pairs(left, right, similarity)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return with_text.drop("id", "doc_id", "text_hash").groupBy("task", "first", "second").applyInPandas(compare, "a long, b long")
+    return (with_text.drop("id", "text_hash").groupBy("task", "first", "second")
+            .applyInPandas(compare, "a long, b long"))
+
+
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Groups ``(set_id, root)`` such that any two sets with a common key are in one group.
+
+    Sets under one key form a group. Joining all groups that overlap would
+    chain unrelated sets into ever larger ones, so only keys with more sets than
+    a block are joined: there, near copies share many keys and would otherwise
+    be compared once for each. Keys with the same sets count once.
+    """
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first"),
+                                    F.bit_xor(F.xxhash64("set_id")).alias("members")).where("n > 1")
+    distinct = sizes.groupBy("members", "n", "first").agg(F.min("key").alias("key"))
+    met = materialize(keys.join(distinct, "key").select("set_id", "key", "first", "n"), "meetings")
+    large = connected_components(
+        met.where(F.col("n") > BLOCK_DOCS).select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+    return (met.where(F.col("n") <= BLOCK_DOCS).select("set_id", F.col("key").alias("root"))
+            .union(large.select(F.col("v").alias("set_id"), "root")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
@@ -209,11 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Frac
     sets = described.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("doc"), F.any_value("keys").alias("keys"))
     sets = materialize(sets.select("set_id", "doc.*", "keys"), "shingle-sets")
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    meeting = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    meeting = meeting.where(F.col("first") != F.col("last")).drop("last")
-    met = keys.join(meeting, "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(met).select(F.col("v").alias("set_id"), "root")
+    groups = _meetings(sets.select("set_id", F.explode("keys").alias("key")))
     links = _compare(docs, materialize(sets.drop("keys").join(groups, "set_id"), "candidates"), width, similarity)
     linked = connected_components(links).select(F.col("v").alias("set_id"), "root")
     named = sets.select("set_id", "doc_id").join(linked, "set_id", "left")
