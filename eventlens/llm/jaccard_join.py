@@ -202,10 +202,14 @@ def _meetings(keys: DataFrame) -> DataFrame:
     a block are joined: there, near copies share many keys and would otherwise
     be compared once for each. Keys with the same sets count once.
     """
-    sizes = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first"),
-                                    F.bit_xor(F.xxhash64("set_id")).alias("members")).where("n > 1")
+    # Most keys belong to one set. Once written, the few others have a known size, and Spark need not
+    # shuffle all keys again to pick them where that size is small.
+    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    meetings = materialize(keys.join(shared, "key").select("set_id", "key", "n"), "meetings")
+    sizes = meetings.groupBy("key", "n").agg(F.min("set_id").alias("first"),
+                                             F.bit_xor(F.xxhash64("set_id")).alias("members"))
     distinct = sizes.groupBy("members", "n", "first").agg(F.min("key").alias("key"))
-    met = materialize(keys.join(distinct, "key").select("set_id", "key", "first", "n"), "meetings")
+    met = materialize(meetings.drop("n").join(distinct, "key").select("set_id", "key", "first", "n"), "distinct-meetings")
     large = connected_components(
         met.where(F.col("n") > BLOCK_DOCS).select(F.col("set_id").alias("a"), F.col("first").alias("b")))
     return (met.where(F.col("n") <= BLOCK_DOCS).select("set_id", F.col("key").alias("root"))
