@@ -33,6 +33,20 @@ FURNITURE = frozenset(
     "sponsored subscribe toolbar widget".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements whose inside neither closes nor sees what is open around them.
+SCOPES = frozenset("button caption html object table td template th".split())
+_ITEM_SCOPES = (BLOCKS | SCOPES) - frozenset("address dd div dt li p".split())
+_TABLE = frozenset(["table"])
+#: For start tags: the open elements that they end, and the elements beyond which they do not reach.
+IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), _ITEM_SCOPES),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), _ITEM_SCOPES)),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), _TABLE)),
+    "tr": (frozenset(["tr"]), _TABLE),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (frozenset(["tbody", "tfoot", "thead"]), _TABLE)),
+}
 
 
 class _Lines(HTMLParser):
@@ -43,14 +57,14 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names: list[str] = []
         self._open: list[tuple[str, int | None]] = []
-        self._skipped: list[str] = []
+        self._furniture: int | None = None  # how many elements are open around the furniture being skipped
         self._text: list[str] = []
         self._tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, tuple(number for _, number in self._open)))
+            self.lines.append((text, self._tags, tuple(n for _, n in self._open if n is not None)))
         self._text, self._tags = [], 0
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -63,12 +77,32 @@ class _Lines(HTMLParser):
         in_article = any(name in ("article", "main") for name, _ in self._open)
         return bool(names & FURNITURE) or (not in_article and (tag == "header" or "header" in names))
 
+    def _close(self, names: frozenset[str], scopes: frozenset[str]) -> None:
+        """End the innermost open element of these names, with all in it, unless one of ``scopes`` is in between."""
+        for depth in reversed(range(len(self._open))):
+            tag = self._open[depth][0]
+            if tag in names:
+                del self._open[depth:]
+                if self._furniture is not None and depth <= self._furniture:
+                    self._furniture = None
+                return
+            if tag in scopes:
+                return
+
+    def _close_implied(self, tag: str) -> None:
+        """End what HTML ends at this start tag without an end tag."""
+        if tag == "body" or (tag not in HEAD and self._open and self._open[-1][0] == "head"):
+            self._close(frozenset(["head"]), frozenset())
+        if tag in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[tag])
+        if tag in BLOCKS:
+            self._close(frozenset(["p"]), SCOPES)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and self._skipped[:1] == ["head"]:
-            self._skipped = []
-        if self._skipped:
-            if tag not in VOID and tag == self._skipped[0]:
-                self._skipped.append(tag)
+        self._close_implied(tag)
+        if self._furniture is not None:
+            if tag not in VOID:
+                self._open.append((tag, None))
             return
         if tag in BLOCKS:
             self._end_line()
@@ -77,25 +111,23 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag not in VOID and self._is_furniture(tag, attrs):
             self._end_line()
-            self._skipped = [tag]
+            self._furniture = len(self._open)
+            self._open.append((tag, None))
         elif tag in CONTAINERS:
             self._open.append((tag, len(self.names)))
             self.names.append(tag)
+        elif tag not in VOID:
+            self._open.append((tag, None))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            if tag == self._skipped[0]:
-                self._skipped.pop()
-            return
-        if tag in BLOCKS:
+        if tag in BLOCKS and self._furniture is None:
             self._end_line()
-        if tag in CONTAINERS:
-            depth = next((i for i in reversed(range(len(self._open))) if self._open[i][0] == tag), None)
-            if depth is not None:
-                del self._open[depth:]
+        if tag not in ("body", "html"):  # what follows these still belongs to the body
+            # An inline element's end tag does not reach out of a block.
+            self._close(frozenset([tag]), SCOPES if tag in BLOCKS or tag in SCOPES else BLOCKS | SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped:
+        if self._furniture is None:
             self._text.append(data)
 
     def close(self) -> None:
