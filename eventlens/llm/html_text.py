@@ -2,13 +2,15 @@
 
 A page is read as a stream of parser events into lines of text. Lines dense in
 text and poor in tags, after smoothing over their neighbours, mark the content
-region; the element that holds the region gives the article.
+region. The article is the ``article`` or ``main`` element around it; without
+one, it is all of the page except furniture and menus.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -50,22 +52,28 @@ IMPLIED_ENDS = {
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, containers around it)`` for each line outside of page furniture."""
+    """Collects ``(text, tags, containers around it)`` for each line outside of page furniture.
+
+    ``links`` has each line's number of links if it has no other words, else 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.links: list[int] = []
         self.names: list[str] = []
         self._open: list[tuple[str, int | None]] = []
         self._furniture: int | None = None  # how many elements are open around the furniture being skipped
         self._text: list[str] = []
-        self._tags = 0
+        self._tags = self._links = 0
+        self._has_words = False  # outside of links
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             self.lines.append((text, self._tags, tuple(n for _, n in self._open if n is not None)))
-        self._text, self._tags = [], 0
+            self.links.append(0 if self._has_words else self._links)
+        self._text, self._tags, self._links, self._has_words = [], 0, 0, False
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
@@ -109,6 +117,7 @@ class _Lines(HTMLParser):
         elif tag == "br" or tag in ("td", "th"):
             self._text.append(" ")
         self._tags += 1
+        self._links += tag == "a"
         if tag not in VOID and self._is_furniture(tag, attrs):
             self._end_line()
             self._furniture = len(self._open)
@@ -129,6 +138,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._furniture is None:
             self._text.append(data)
+            if not self._has_words and not any(tag == "a" for tag, _ in self._open):
+                self._has_words = any(map(str.isalnum, data))
 
     def close(self) -> None:
         super().close()
@@ -150,12 +161,23 @@ def dense_lines(lengths: list[int], tags: list[int]) -> np.ndarray:
     return smooth >= threshold
 
 
+def _menu_lines(links: list[int]) -> list[bool]:
+    """Which lines belong to a stretch of lines with two or more links and no other words."""
+    out: list[bool] = []
+    for linked, stretch in groupby(links, bool):
+        counts = list(stretch)
+        out += [linked and sum(counts) >= 2] * len(counts)
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none.
 
     The content region is the innermost element with nine tenths of the dense
-    text, or the ``article`` or ``main`` element around it. All of its lines
-    count, short ones as well, except those in page furniture.
+    text. The outermost ``article`` or ``main`` element around it is the article.
+    Where there is none, a title, lead or last paragraph may stand beside the
+    region, so that every line counts except menus outside of the region. Page
+    furniture never counts.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -175,9 +197,11 @@ def main_text(html: str | None) -> str:
         return "\n".join(text for text, _, _ in lines)
     region = max(holding)
     path = next(around for _, _, around in lines if region in around)
-    path = path[:path.index(region) + 1]
-    region = next((c for c in reversed(path) if parser.names[c] in ("article", "main")), region)
-    return "\n".join(text for text, _, around in lines if region in around)
+    article = next((c for c in path[:path.index(region) + 1] if parser.names[c] in ("article", "main")), None)
+    if article is not None:
+        return "\n".join(text for text, _, around in lines if article in around)
+    return "\n".join(text for (text, _, around), is_menu in zip(lines, _menu_lines(parser.links))
+                     if region in around or not is_menu)
 
 
 @F.pandas_udf(T.StringType())
