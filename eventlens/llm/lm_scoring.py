@@ -1,8 +1,10 @@
 """Scoring texts with an n-gram language model learnt from the corpus itself.
 
-Words are counted over all training documents. The most frequent ones get a
-trie of word pairs, which every task holds; the counts of rare words, which
-grow with the corpus, stay in a table and are joined to their occurrences.
+All words and all pairs of neighbouring words are counted. Each token goes, with
+the word before it, to the partition that counts this pair, and is scored there.
+Only the pairs of the most frequent words, too common for one partition, are
+counted everywhere and scored with a trie that every task holds. The counts of
+rare words, which grow with the corpus, are joined to their occurrences.
 """
 
 from __future__ import annotations
@@ -14,23 +16,30 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlens.llm.ngram_trie import PairTrie
 from eventlens.storage import materialize
 
-#: Words whose counts every task holds, and words that the pair trie numbers.
+#: Words whose counts every task holds, and words whose pairs among themselves are in the trie.
 FREQUENT_WORDS, TRIE_WORDS = 131_072, 2048
 #: Added to each word's count, and taken from each pair's for unseen ones.
 SMOOTHING, DISCOUNT = 0.1, 0.75
 #: The hash that stands for the end of a text; no word contains a line feed.
 END = xxhash.xxh3_64_intdigest(b"\n")
+#: Documents whose tokens are dealt out at a time.
+SLICE_DOCS = 2048
+#: What partitions find: facts about a row, a row's summed scores, or a rare word (``key``) that lacks its count.
+PARTS = "row long, doc_id {}, held_out boolean, n_tokens long, known long, base double, score double, key long, " \
+        "direct double, rest double"
 
 
 def token_hashes(text: bytes | None) -> np.ndarray:
-    """64-bit hashes of a text's words, A-Z lower-cased, and of its end."""
+    """63-bit hashes of a text's words, A-Z lower-cased, and of its end, as negative numbers."""
     words = (text or b"").lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.append(hashes, np.uint64(END)).view(np.int64)
+    return (np.append(hashes, np.uint64(END)) | np.uint64(1 << 63)).view(np.int64)
 
 
 def _count(docs: DataFrame, keys_of, name: str) -> DataFrame:
@@ -45,57 +54,130 @@ def _count(docs: DataFrame, keys_of, name: str) -> DataFrame:
 
 
 class Vocabulary:
-    """The frequent words by hash, with their counts and their numbers in the trie (else -1)."""
+    """Numbers the frequent words from 1 by falling count; 0 is the start of a text."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        rank = np.full(len(words), -1)
-        rank[:TRIE_WORDS] = np.arange(min(TRIE_WORDS, len(words)))
+    def __init__(self, words: np.ndarray, probability: np.ndarray):
         order = np.argsort(words)
-        self.words, self.counts, self.numbers = words[order], counts[order], rank[order]
+        self.words, self.numbers = words[order], order + 1
+        self.probability = np.append(1.0, probability)
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions among the frequent words, or -1."""
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each frequent word, and the (negative) hash of each other one."""
         if not len(self.words):
-            return np.full(len(hashes), -1)
+            return hashes
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return np.where(self.words[at] == hashes, self.numbers[at], hashes)
 
-    def number(self, at: np.ndarray) -> np.ndarray:
-        return np.where(at >= 0, self.numbers[at], -1) if len(self.words) else at
 
+def _in_trie(codes: np.ndarray) -> np.ndarray:
+    return (codes >= 0) & (codes <= TRIE_WORDS)
 
-def _contexts(numbers: np.ndarray) -> np.ndarray:
-    """The number of the token before each one; ``TRIE_WORDS`` at the start of a text."""
-    return np.concatenate([[TRIE_WORDS], numbers[:-1]])
 
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Compress columns of 64-bit numbers, all first bytes before all second ones."""
+    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-def train_trie(docs: DataFrame, vocabulary: Vocabulary, log_word: np.ndarray) -> PairTrie:
-    """Count the pairs of trie words in ``docs`` and smooth them by absolute discounting.
 
-    ``log_word`` has the log10 probability of each trie word. There are at most
-    ``TRIE_WORDS * (TRIE_WORDS + 1)`` pairs, whatever the size of the corpus.
+def _unpack(block: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, n * 24, "zstd", asbytes=True), np.uint8).reshape(3, 8, n)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def _deal_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Blocks of ``n`` tokens, each in the partition that sees all occurrences of its pair.
+
+    A token has the code of the word before, its own, and twice its row's number,
+    plus one in training texts. Pairs in the trie stay together by text. Blocks
+    with ``n = 0`` hold what is known of the rows themselves.
+    """
+    spark = docs.sparkSession
+    shared, n_parts = spark.sparkContext.broadcast(vocabulary), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        log_p = np.log10(vocabulary.probability)
+        for batch in (b.slice(at, SLICE_DOCS) for b in batches for at in range(0, b.num_rows, SLICE_DOCS)):
+            hashes = [token_hashes(text) for text in batch.column(2).cast(pa.binary()).to_pylist()]
+            lengths = np.array([len(x) for x in hashes])
+            word = vocabulary.codes(np.concatenate(hashes))
+            before = np.append(0, word[:-1])
+            before[np.cumsum(lengths)[:-1]] = 0
+            text, known = np.repeat(np.arange(len(lengths)), lengths), word > 0
+            rows = batch.column(3).to_numpy()
+            training = ~np.array(batch.column(1).fill_null(True).to_pylist(), bool)
+            about = pa.RecordBatch.from_arrays(
+                [batch.column(3), batch.column(0), batch.column(1), pa.array(lengths, pa.int64()),
+                 pa.array(np.bincount(text[known], minlength=len(rows)), pa.int64()),
+                 pa.array(np.bincount(text[known], log_p[word[known]], len(rows)), pa.float64())],
+                ["row", "doc_id", "held_out", "n_tokens", "known", "base"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, about.schema) as out:
+                out.write_batch(about)
+            row = (2 * rows + training)[text]
+            # A pair outside the trie has a word outside of it; no such word is too common for one partition.
+            key = np.where(_in_trie(before), np.where(_in_trie(word), row, word), before)
+            part = (key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(n_parts)
+            order = np.argsort(part, kind="stable")
+            ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=n_parts))
+            blocks = [(i, len(x), _pack([before[x], word[x], row[x]]))
+                      for i, x in enumerate(np.split(order, ends[:-1])) if len(x)]
+            blocks.append((int(rows[0]) % n_parts, 0, sink.getvalue().to_pybytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+                zip(*blocks), (pa.int32(), pa.int32(), pa.binary()))], ["part", "n", "block"])
+
+    numbered = docs.select("doc_id", "held_out", "text", F.monotonically_increasing_id().alias("row"))
+    # As an RDD, the tokens are shuffled once, though they are read for counting and again for scoring.
+    dealt = numbered.mapInArrow(deal, "part int, n int, block binary").rdd.map(lambda r: (r[0], (r[1], bytes(r[2]))))
+    return spark.createDataFrame(dealt.partitionBy(n_parts, int).values(), "n int, block binary", verifySchema=False)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[bytes]]:
+    """The tokens of a partition as three rows of numbers, and its blocks about rows."""
+    tokens, about = [np.empty((3, 0), np.int64)], []
+    for batch in batches:
+        for n, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if n:
+                tokens.append(_unpack(block, n))
+            else:
+                about.append(block)
+    return np.concatenate(tokens, axis=1), about
+
+
+def _distinct_pairs(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair occurs first, and the number of each token's pair."""
+    mixed = before.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + word.view(np.uint64) * np.uint64(0xA0761D6478BD642F)
+    return np.unique(mixed, return_index=True, return_inverse=True)[1:]
+
+
+def train_trie(tokens: DataFrame, probability: np.ndarray, totals: np.ndarray) -> tuple[PairTrie, np.ndarray]:
+    """The trie, and the share that each of its contexts leaves to unseen words, by absolute discounting.
+
+    ``totals`` has each context's occurrences. At most ``(TRIE_WORDS + 1) ** 2``
+    counts are gathered, whatever the size of the corpus.
     """
-    shared, width = docs.sparkSession.sparkContext.broadcast(vocabulary), TRIE_WORDS + 1
-
-    def pairs(texts: list[bytes]) -> np.ndarray:
-        out = [np.empty(0, np.int64)]
-        for text in texts:
-            numbers = shared.value.number(shared.value.find(token_hashes(text)))
-            context = _contexts(numbers)
-            # An unnumbered successor is counted as TRIE_WORDS, so that a context's total is complete.
-            out.append((context * width + np.where(numbers < 0, TRIE_WORDS, numbers))[context >= 0])
-        return np.concatenate(out)
-
-    found = _count(docs, pairs, "pair-counts").toArrow()
+    width = TRIE_WORDS + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (before, word, row), _ = _read_blocks(batches)
+        chosen = _in_trie(before) & (row % 2 == 1)
+        before, word = before[chosen], word[chosen]
+        inside = _in_trie(word)
+        keys, n = np.unique(before[inside] * width + word[inside], return_counts=True)
+        # No word has the number 0: there stands how many different words outside the trie follow.
+        before, word = before[~inside], word[~inside]
+        others, kinds = np.unique(before[_distinct_pairs(before, word)[0]] * width, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(keys, others), pa.int64()),
+                                          pa.array(np.append(n, kinds), pa.int64())], ["key", "n"])
+
+    found = tokens.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     key, n = found.column("key").to_numpy(), found.column("n").to_numpy()
-    context, word = key // width, key % width
-    total = np.maximum(1, np.bincount(context, n, width))
-    inside = word < TRIE_WORDS
-    context, word, n = context[inside], word[inside], n[inside]
-    direct = (n - DISCOUNT) / total[context]
-    rest = 1 - np.bincount(context, direct, width)
-    log_p = np.log10(direct + rest[context] * 10 ** log_word[word])
-    return PairTrie(TRIE_WORDS, context, word, log_p, np.log10(rest))
+    before, word = key // width, key % width
+    kinds = np.bincount(before, np.where(word > 0, 1, n), width)
+    rest = np.where(kinds > 0, DISCOUNT * kinds / np.maximum(1, totals), 1.0)
+    before, word, n = before[word > 0], word[word > 0], n[word > 0]
+    log_p = np.log10((n - DISCOUNT) / totals[before] + rest[before] * probability[word])
+    return PairTrie(width, before, word, log_p, np.log10(rest)), rest
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -103,53 +185,72 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``. ``base_score`` is the log10 probability under the smoothed word
-    counts alone; ``score`` also uses the word before, where both are frequent.
-    A null text counts as empty and has its end as the only token.
+    counts alone; ``score`` also uses the word before. A null text counts as
+    empty and has its end as the only token.
     """
     training, context = docs.where(~F.col("held_out")), docs.sparkSession.sparkContext
     counts = _count(training, lambda texts: np.concatenate(
         [np.empty(0, np.int64), *map(token_hashes, texts)]), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    tokens, log_all = totals.tokens, float(np.log10(totals.tokens + SMOOTHING * (totals.words + 1)))
+    end = int(token_hashes(b"")[0])
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
+                        F.coalesce(F.sum(F.when(F.col("key") == end, F.col("n"))), F.lit(0)).alias("texts")).first()
+    tokens, all_words = totals.tokens, totals.tokens + SMOOTHING * (totals.words + 1)
     top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()  # at most FREQUENT_WORDS rows
     words, seen = top.column("key").to_numpy(), top.column("n").to_numpy()
-    vocabulary = Vocabulary(words, seen)
-    log_word = np.log10(seen[:TRIE_WORDS] + SMOOTHING) - log_all
-    model = context.broadcast((vocabulary, train_trie(training, vocabulary, log_word)))
+    vocabulary = Vocabulary(words, (seen + SMOOTHING) / all_words)
+    followed = np.zeros(TRIE_WORDS + 1)
+    followed[:len(seen) + 1] = np.append(totals.texts, seen[:TRIE_WORDS])
+    dealt = _deal_tokens(docs, vocabulary)
+    model = context.broadcast((vocabulary.probability, followed, *train_trie(dealt, vocabulary.probability, followed)))
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, trie = model.value
-        log_counts = np.log10(vocabulary.counts + SMOOTHING)
-        for batch in batches:
-            rows = []
-            for text in batch.column(2).cast(pa.binary()).to_pylist():
-                hashes = token_hashes(text)
-                at = vocabulary.find(hashes)
-                frequent, numbers = at >= 0, vocabulary.number(at)
-                before = _contexts(numbers)
-                alone = np.zeros(len(at))
-                alone[frequent] = log_counts[at[frequent]]
-                base = alone - log_all
-                follows = base + np.where(before >= 0, trie.backoff[before], 0)
-                both = np.flatnonzero((before >= 0) & (numbers >= 0))
-                together = trie.log_p(before[both], numbers[both])
-                follows[both] = np.where(np.isnan(together), follows[both], together)
-                rows.append((len(at), int(frequent.sum()), base.sum(), follows.sum(), hashes[~frequent]))
-            columns = [pa.array(x, kind) for x, kind in zip(
-                zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns],
-                                                 ["doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"])
+        probability, followed, trie, trie_rest = model.value
+        (before, word, row), about = _read_blocks(batches)
+        for block in about:
+            (batch,) = pa.ipc.open_stream(block)
+            nothing = pa.nulls(batch.num_rows, pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, nothing, pa.nulls(batch.num_rows, pa.int64()), nothing, nothing], names)
+        inside = _in_trie(before) & _in_trie(word)
+        log_p = trie.log_p(before[inside], word[inside])
+        unseen = np.log10(trie_rest[before[inside]] * probability[word[inside]])
+        yield from sums(row[inside] // 2, np.where(np.isnan(log_p), unseen, log_p))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "held_out", "text").mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, model double, "
-               "rare array<long>")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "frequent-scores")
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row")
-            .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_counts")))
-    rest = F.coalesce("log_counts", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("model") + rest).alias("score"))
+        before, word, row = before[~inside], word[~inside], row[~inside]
+        first, pair = _distinct_pairs(before, word)
+        n = np.bincount(pair, row % 2, len(first))
+        contexts, at = np.unique(before[first], return_inverse=True)
+        total, kinds = np.bincount(at, n, len(contexts)), np.bincount(at, n > 0, len(contexts))
+        rest = np.where(kinds > 0, DISCOUNT * kinds / np.maximum(1, total), 1.0)
+        shared = _in_trie(contexts)  # their successors are spread over all partitions
+        total[shared], rest[shared] = followed[contexts[shared]], trie_rest[contexts[shared]]
+        direct = (np.maximum(0, n - DISCOUNT) / np.maximum(1, total[at]))[pair]
+        rest, row, frequent = rest[at][pair], row // 2, word > 0
+        yield from sums(row[frequent], np.log10(direct[frequent] + rest[frequent] * probability[word[frequent]]))
+        yield from records(row[~frequent], key=word[~frequent], direct=direct[~frequent], rest=rest[~frequent])
+
+    def sums(row: np.ndarray, log_p: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows, at = np.unique(row, return_inverse=True)
+        yield from records(rows, score=np.bincount(at, log_p, len(rows)))
+
+    def records(row: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        filled = {"row": row, **columns}
+        whole = pa.RecordBatch.from_arrays([pa.array(filled[f.name], f.type) if f.name in filled
+                                            else pa.nulls(len(row), f.type) for f in schema], schema=schema)
+        yield from (whole.slice(i, 65_536) for i in range(0, len(row), 65_536))
+
+    spark_schema = T.StructType.fromDDL(PARTS.format(kind))
+    schema, names = to_arrow_schema(spark_schema), spark_schema.names
+    parts = materialize(dealt.mapInArrow(score, spark_schema), "token-scores")
+    probability = (F.coalesce("n", F.lit(0)) + SMOOTHING) / all_words
+    rare = parts.where("key is not null").select("row", "key", "direct", "rest").join(counts, "key", "left").select(
+        "row", F.col("n").isNotNull().cast("long").alias("known"), F.log10(probability).alias("base"),
+        F.log10(F.col("direct") + F.col("rest") * probability).alias("score"))
+    summed = parts.where("key is null and n_tokens is null").select("row", "known", "base", "score").unionByName(rare)
+    summed = summed.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
+    return parts.where("n_tokens is not null").select("row", "doc_id", "held_out", "n_tokens", "known", "base").join(
+        summed, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), F.col("more_score").alias("score"))
