@@ -217,7 +217,7 @@ def _meetings(keys: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
-                    slices: int = 64, intact: int = 10) -> DataFrame:
+                    slices: int = 128, intact: int = 14) -> DataFrame:
     """Group the documents of ``docs (doc_id, text, ...)`` whose shingle sets are linked.
 
     Two documents link when the Jaccard similarity of their sets reaches
