@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (bpe, exact_dedup, html_text, jaccard_join, line_dedup, lm_scoring, packing, quality,
-                           sharding, url_filter)
+from eventlens.llm import (bpe, exact_dedup, filter_audit, html_text, jaccard_join, line_dedup, lm_scoring, packing,
+                           quality, sharding, url_filter)
 from eventlens.session import new_run_dir, ship_package
 
 SHARDS, SEQUENCE_BYTES = 24, 8192
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     return bpe.encode_texts(_table(spark, folder, "documents"), bpe.default_ranks_path())
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, by source."""
+    return filter_audit.audit_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
