@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 UNBOUNDED_PRECEDING = Window.unboundedPreceding
 UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 
-_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
-_MERGE = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "xor": F.bit_xor}
+_MERGE = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum, "xor": F.bit_xor}
 
 
 def time_bucket(epoch_col: str, seconds: int) -> Column:
@@ -128,8 +128,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                  aggs: Sequence[tuple[str, str, object]], inclusive: bool = True) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
-    ``aggs`` holds ``(name, kind, column)`` with kind ``sum``, ``min``, ``max``
-    or ``count`` (non-null values of the column; ``F.lit(1)`` counts rows).
+    ``aggs`` holds ``(name, kind, column)`` with kind ``sum``, ``min``, ``max``,
+    ``xor`` or ``count`` (non-null values of the column; ``F.lit(1)`` counts rows).
     Nulls are skipped, so a running sum, min or max is null until the first
     non-null value. With ``inclusive=False`` a row sees only the rows before it.
     """
@@ -152,6 +152,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
             combined[name] = F.greatest(c, i)
         elif kind == "count":
             combined[name] = F.coalesce(c, F.lit(0)) + F.coalesce(i, F.lit(0))
+        elif kind == "xor":
+            combined[name] = F.coalesce(c, F.lit(0)).bitwiseXOR(F.coalesce(i, F.lit(0)))
         else:
             combined[name] = F.when(c.isNull(), i).when(i.isNull(), c).otherwise(c + i)
     out = joined.withColumns(combined)
