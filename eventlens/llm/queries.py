@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (bpe, exact_dedup, filter_audit, html_text, jaccard_join, line_dedup, lm_scoring, packing,
-                           quality, sharding, url_filter)
+                           passage_dedup, quality, sharding, url_filter)
 from eventlens.session import new_run_dir, ship_package
 
 SHARDS, SEQUENCE_BYTES = 24, 8192
@@ -91,3 +91,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove in every order, by source."""
     return filter_audit.audit_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 50 bytes or more that an earlier one has."""
+    return passage_dedup.drop_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
