@@ -46,14 +46,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs the reading tasks only, and
     what follows sees one fixed set of rows however often it scans them. The
     files stay under ``spark.checkpoint.dir`` until that folder is cleaned.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
