@@ -261,7 +261,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets, table = min(MOST_BUCKETS, 8 + total // BUCKET_BYTES), f"passage_texts_{uuid.uuid4().hex[:12]}"
     # Texts are shuffled once; all that is learnt about them comes to their buckets.
-    rows.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
+    rows.repartition(buckets, "id").write.option("compression", "zstd").bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
     stored = spark.table(table)
     firsts = materialize(stored.groupBy("name", "name2").agg(F.min("id").alias("id")).groupBy("id").agg(
         F.collect_set("name").alias("firsts")), "first-texts")
@@ -272,21 +272,24 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     # Where an anchor is frequent, only one row of each slice has to meet the others.
     meeting = F.when(F.col("known") == 2, F.xxhash64("id", "anchor")).otherwise(F.col("anchor"))
     shared = (anchors.repartition(meeting).sortWithinPartitions("anchor").mapInArrow(_shared, "anchor long, id long")
-              .groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
+              .repartition(buckets, "id").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
     stretches = materialize(
         stored.join(shared, "id").select("id", "name", "text", "anchors")
-        .mapInArrow(_cut_stretches(length), "id long, name long, at long, anchor long, stretch binary")
-        .withColumns({"key": F.xxhash64("stretch"), "key2": F.xxhash64(F.lit(1), "stretch")}), "stretches")
+        .mapInArrow(_cut_stretches(length), "id long, name long, at long, anchor long, stretch binary"),
+        "stretches", compression="zstd")
 
-    distinct = materialize(stretches.groupBy("anchor", "stretch", "key", "key2").agg(
-        F.min("id").alias("first"), F.max("id").alias("last")), "distinct-stretches")
+    keys = {"key": F.xxhash64("stretch"), "key2": F.xxhash64(F.lit(1), "stretch")}
+    distinct = materialize(stretches.groupBy("anchor", "stretch").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")), "distinct-stretches",
+        compression="zstd").withColumns(keys)
     large = materialize(distinct.groupBy("anchor").agg(F.sum(F.octet_length("stretch") + 1).alias("size"))
                         .where(F.col("size") > BLOCK_BYTES).select("anchor"), "large-anchors")
     owners = (distinct.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_sort_stretches(length), "key long, key2 long, start long, end long, owner long")
               .unionByName(_owners_of_large(distinct.join(large, "anchor", "left_semi"), length)))
-    spans = (stretches.select("id", "name", "at", "key", "key2").join(owners, ["key", "key2"]).where("owner < id")
-             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+    # Spans, too, are brought to the buckets.
+    spans = (stretches.withColumns(keys).drop("anchor", "stretch").join(owners, ["key", "key2"]).where("owner < id")
+             .repartition(buckets, "id").groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
                  (F.col("at") + F.col("start")).alias("start"),
                  (F.col("at") + F.col("end") + (length - 1)).alias("end"), "name"))).alias("spans")))
 
