@@ -114,10 +114,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_stretches(length: int):
-    """The stretches of ``(id, name, text, anchors)`` whose anchor is among the text's ``anchors``."""
+    """The stretches of ``(id, variant, text, anchors)`` whose anchor is among the text's ``anchors``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, names, anchors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+            ids, variants, anchors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
             for part in _slices(batch.column(2).cast(pa.binary()).to_pylist(), length):
                 whole, at, count, anchor = _stretches(part, length)
                 rows = np.array([i for i, _, _ in part])
@@ -133,9 +133,9 @@ def _cut_stretches(length: int):
                 offset = np.array([o for _, o, _ in part])[of] + at - starts[of]
                 strings = [whole[a:b] for a, b in zip(at.tolist(), (at + count + length - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rows[of]]), pa.array(names[rows[of]]), pa.array(offset),
+                    [pa.array(ids[rows[of]]), pa.array(variants[rows[of]]), pa.array(offset),
                      pa.array(np.repeat(anchor, times)), pa.array(strings, pa.binary())],
-                    ["id", "name", "at", "anchor", "stretch"])
+                    ["id", "variant", "at", "anchor", "stretch"])
     return cut
 
 
@@ -166,7 +166,7 @@ def first_owners(stretches: list[bytes], owners: np.ndarray, length: int) -> tup
 
 
 def _sort_stretches(length: int):
-    """Find first owners for ``(anchor, stretch, first, last, key, key2)`` in the order of anchors."""
+    """Find first owners for ``(anchor, stretch, first, copied, key, key2)`` in the order of anchors."""
     def block(rows: pa.Table) -> pa.RecordBatch:
         anchor, first = rows.column("anchor").to_numpy(), rows.column("first").to_numpy()
         sizes = pc.binary_length(rows.column("stretch")).to_numpy()
@@ -177,7 +177,7 @@ def _sort_stretches(length: int):
         if len(met):
             found = first_owners(rows.column("stretch").take(pa.array(met)).to_pylist(), first[met], length)
             of, start, end, owner = (np.append(x, y) for x, y in zip((of, start, end, owner), (met[found[0]], *found[1:])))
-        useful = owner < rows.column("last").to_numpy()[of]
+        useful = (owner < first[of]) | rows.column("copied").to_numpy()[of]
         keys = [pa.array(rows.column(c).to_numpy()[of[useful]]) for c in ("key", "key2")]
         return pa.RecordBatch.from_arrays([*keys, *(pa.array(x[useful]) for x in (start, end.astype(np.int64), owner))],
                                           ["key", "key2", "start", "end", "owner"])
@@ -234,11 +234,11 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _owners_of_large(stretches: DataFrame, length: int) -> DataFrame:
     """First owners where one anchor has too many stretches for a task: string by string."""
-    strings = stretches.select("key", "key2", "first", "last", "stretch", F.explode(
+    strings = stretches.select("key", "key2", "first", "copied", "stretch", F.explode(
         F.sequence(F.lit(0), F.octet_length("stretch") - length)).alias("start"))
     strings = strings.withColumn("string", F.substring("stretch", F.col("start") + 1, F.lit(length))).drop("stretch")
     owners = strings.groupBy("string").agg(F.min("first").alias("owner"))
-    return strings.join(owners, "string").where("owner < last").select(
+    return strings.join(owners, "string").where("copied or owner < first").select(
         "key", "key2", F.col("start").cast("long"), (F.col("start") + 1).cast("long").alias("end"), "owner")
 
 
@@ -265,22 +265,24 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     stored = spark.table(table)
     firsts = materialize(stored.groupBy("name", "name2").agg(F.min("id").alias("id")).groupBy("id").agg(
         F.collect_set("name").alias("firsts")), "first-texts")
-    is_first = F.array_contains("firsts", F.col("name"))
+    # Tells apart the texts of a repeated doc_id; 0 or null for a copy of another document's text.
+    variant = F.array_position("firsts", F.col("name"))
 
-    anchors = (stored.join(firsts, "id").where(is_first).select("id", "text")
+    anchors = (stored.join(firsts, "id").where(variant > 0).select("id", "text")
                .mapInArrow(_anchors(length), "anchor long, id long, known tinyint"))
     # Where an anchor is frequent, only one row of each slice has to meet the others.
     meeting = F.when(F.col("known") == 2, F.xxhash64("id", "anchor")).otherwise(F.col("anchor"))
     shared = (anchors.repartition(meeting).sortWithinPartitions("anchor").mapInArrow(_shared, "anchor long, id long")
               .repartition(buckets, "id").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
     stretches = materialize(
-        stored.join(shared, "id").select("id", "name", "text", "anchors")
-        .mapInArrow(_cut_stretches(length), "id long, name long, at long, anchor long, stretch binary"),
+        stored.join(firsts, "id").where(variant > 0).join(shared, "id").select(
+            "id", variant.alias("variant"), "text", "anchors")
+        .mapInArrow(_cut_stretches(length), "id long, variant long, at long, anchor long, stretch binary"),
         "stretches", compression="zstd")
 
     keys = {"key": F.xxhash64("stretch"), "key2": F.xxhash64(F.lit(1), "stretch")}
     distinct = materialize(stretches.groupBy("anchor", "stretch").agg(
-        F.min("id").alias("first"), F.max("id").alias("last")), "distinct-stretches",
+        F.min("id").alias("first"), (F.count("*") > 1).alias("copied")), "distinct-stretches",
         compression="zstd").withColumns(keys)
     large = materialize(distinct.groupBy("anchor").agg(F.sum(F.octet_length("stretch") + 1).alias("size"))
                         .where(F.col("size") > BLOCK_BYTES).select("anchor"), "large-anchors")
@@ -291,15 +293,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = (stretches.withColumns(keys).drop("anchor", "stretch").join(owners, ["key", "key2"]).where("owner < id")
              .repartition(buckets, "id").groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
                  (F.col("at") + F.col("start")).alias("start"),
-                 (F.col("at") + F.col("end") + (length - 1)).alias("end"), "name"))).alias("spans")))
+                 (F.col("at") + F.col("end") + (length - 1)).alias("end"), "variant"))).alias("spans")))
 
     size = F.octet_length("text").cast("long")
     nothing = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    own = F.transform(F.filter("spans", lambda s: s["name"] == F.col("name")), lambda s: F.struct(
+    own = F.transform(F.filter("spans", lambda s: s["variant"] == variant), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end")))
     return stored.join(firsts, "id", "left").join(spans, "id", "left").select(
         "doc_id", size.alias("n_bytes"), "text",
-        F.when(F.coalesce(is_first, F.lit(False)), F.coalesce(own, nothing))
+        F.when(variant > 0, F.coalesce(own, nothing))
         .when(size >= length, F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
         .otherwise(nothing).alias("spans")).select("doc_id", "n_bytes", _cut("text", "spans").alias("x")).select(
         "doc_id", "n_bytes", "x.*")
