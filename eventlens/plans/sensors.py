@@ -76,16 +76,25 @@ def keyed_running_stats(readings: DataFrame, arrival_span: int = ARRIVAL_SPAN) -
     return r.select("seq", "id", "level", "run_sum", "run_min", "run_max")
 
 
+def numbered_readings(readings: DataFrame, size: int, arrival_span: int = ARRIVAL_SPAN) -> DataFrame:
+    """Add to each reading the up to ``size - 1`` before it (``_prevs``) and its number (``_r``), the sum of ``step``."""
+    bucket = seq_bucket("seq", arrival_span)
+    d = with_previous_rows(readings, ["id"], ["seq"], ["level"], bucket, k=size - 1, name="_prevs")
+    return with_running(d, ["id"], ["seq"], bucket, [("_r", "sum", "step")])
+
+
 def count_window_fold(readings: DataFrame, size: int = 3, slide: int = 2, arrival_span: int = ARRIVAL_SPAN) -> DataFrame:
     """Per sensor, on every ``slide``-th reading, the sum over its last ``size`` readings.
 
     Readings are numbered in arrival order; null levels count as readings and
     are skipped by the sum, which is null when all levels are null.
     """
-    bucket = seq_bucket("seq", arrival_span)
-    d = with_previous_rows(readings.select("id", "seq", "level"), ["id"], ["seq"], ["level"], bucket,
-                           k=size - 1, name="_prevs")
-    d = with_running(d, ["id"], ["seq"], bucket, [("_r", "count", F.lit(1))])
+    rows = readings.select("id", "seq", "level", F.lit(1).cast("long").alias("step"))
+    return fold_numbered(numbered_readings(rows, size, arrival_span), slide)
+
+
+def fold_numbered(d: DataFrame, slide: int) -> DataFrame:
+    """The sums of :func:`count_window_fold` from :func:`numbered_readings`."""
     levels = F.concat(F.transform("_prevs", lambda r: r["level"]), F.array(F.col("level")))
     present = F.filter(levels, lambda x: x.isNotNull())
     total = F.aggregate(present, F.lit(None).cast("double"), lambda acc, x: F.coalesce(acc, F.lit(0.0)) + x)

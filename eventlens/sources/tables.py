@@ -23,6 +23,7 @@ SCHEMAS = {
     "order_events": "order_id bigint, event_type string, tx_id string, epoch_s bigint, seq bigint",
     "receipts": "tx_id string, pay_channel string, epoch_s bigint",
     "sensor_readings": "id string, epoch_s bigint, level double, seq bigint",
+    "sensor_feed": "id string, epoch_s bigint, level double, seq bigint",
     "text_lines": "seq bigint, line string",
 }
 

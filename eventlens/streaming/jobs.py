@@ -27,6 +27,7 @@ from eventlens.functions.slots import visitor_slot
 from eventlens.functions.text import split_words
 from eventlens.functions.time import floor_to
 from eventlens.operators.ranking import top_n
+from eventlens.plans.shop import SHOP_BEHAVIORS
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table_stream, schema_of
 from eventlens.streaming import stateful
@@ -80,6 +81,19 @@ def rank_closed_windows(key: str, n: int = 3):
     return transform
 
 
+def top_items_per_behavior_stream(rows: DataFrame) -> DataFrame:
+    """Rows per hour, behaviour type and item, once the hour has closed."""
+    known = drop_end(keep(rows, F.col("behavior").isin(*SHOP_BEHAVIORS)))
+    counts = known.groupBy(F.window("ts", "1 hour").alias("w"), "behavior", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.end").alias("window_end"), "behavior", "item_id", "n")
+
+
+def rank_items_per_behavior(batch: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` items with most rows of each closed hour and behaviour type; ties go to the smaller id."""
+    ranked = top_n(batch, ["window_end", "behavior"], [F.col("n").desc(), F.col("item_id")], n)
+    return ranked.select("window_end", "behavior", "rank", "item_id", "n")
+
+
 def channel_stats_stream(rows: DataFrame) -> DataFrame:
     agg = drop_end(rows).groupBy(F.window("ts", "1 minute", "5 seconds").alias("w"), "channel", "behavior") \
         .agg(F.count(F.lit(1)).alias("n"))
@@ -203,6 +217,13 @@ def stream_hot_items(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=Tru
     return read_output(spark, run.output, "window_end timestamp, rank int, item_id bigint, n bigint")
 
 
+def stream_top_items_per_behavior(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+    run = run or StreamRun.fresh(spark, "top_items_per_behavior")
+    _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, "user_behavior", max_files),
+                  "user_behavior", _seconds(), top_items_per_behavior_stream, rank_items_per_behavior, delay, close)
+    return read_output(spark, run.output, "window_end timestamp, behavior string, rank int, item_id bigint, n bigint")
+
+
 def stream_channel_stats(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
     run = run or StreamRun.fresh(spark, "channel_stats")
     _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, "marketing_events", max_files),
@@ -300,10 +321,14 @@ def stream_sensor_rise_alerts(spark, source_dir, run=None, delay=DEFAULT_DELAY,
                     "id string, run_start timestamp, alert_ts timestamp", source_dir, delay, close, max_files)
 
 
-def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
-    """First sightings per hour and visitor slot, emitted in the micro-batch that brings them."""
+def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None,
+                        client_factory=None):
+    """First sightings per hour and visitor slot, emitted in the micro-batch that brings them.
+
+    With ``client_factory`` each hour's number of slots is upserted to a key-value store as it grows.
+    """
     run = run or StreamRun.fresh(spark, "new_visitors")
-    writer = FirstSightingWriter(spark, run, delay_seconds(delay))
+    writer = FirstSightingWriter(spark, run, delay_seconds(spark, delay), client_factory)
 
     def starts():
         rows = with_control(spark, read_table_stream(spark, source_dir, "user_behavior", max_files), run) \
@@ -312,7 +337,7 @@ def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=
                 .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()]
 
     _close_and_finish(spark, run, schema_of("user_behavior"), {"epoch_s": END_OF_INPUT_EPOCH_S}, starts, close)
-    return read_output(spark, run.output, "window_end timestamp, slot bigint, user_id bigint, seq bigint")
+    return writer.sightings.read().drop("day")
 
 
 def stream_reconcile_payments(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None,

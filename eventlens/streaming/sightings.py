@@ -7,78 +7,75 @@ Each micro-batch, inside ``foreachBatch``:
 2. keeps each (hour, slot)'s first-arriving row of the batch (smallest
    ``seq``), a map-side combined aggregation;
 3. removes the (hour, slot) pairs already emitted by earlier batches with an
-   anti join against the emitted rows, read only for the hours this batch
-   touches that are still open, so the lookup is bounded by the watermark;
-4. writes the new sightings under ``batch_id=<id>`` and records the batch's
-   largest event time.
-
-Emitted rows are the state: nothing is kept per key in memory, a replayed
-batch rewrites its own folder and looks only at earlier batches, so a restart
-from the checkpoint never emits an (hour, slot) twice.
+   anti join against the emitted rows of the days that the batch touches. Days
+   whose hours are all closed are never opened again;
+4. writes the new sightings and hands on the largest event time;
+5. publishes the counts of the hours that changed, if a store is given.
+
+A replayed batch rewrites its own rows and looks only at earlier batches, so a
+restart from the checkpoint never emits an (hour, slot) twice. Counts are
+published as totals, so that a repeated write changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.streaming.runner import StreamRun, has_batches
+from eventlens.functions.time import utc_day
+from eventlens.plans.publish import VISITOR_HASH
+from eventlens.sinks import keyvalue
+from eventlens.streaming.carried import CarriedTable
+from eventlens.streaming.dated import DatedTable
+from eventlens.streaming.runner import StreamRun
 
 HOUR = 3600
-_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
 
-def delay_seconds(delay: str) -> int:
-    """Seconds in a watermark delay such as ``"2 days"`` or ``"10 seconds"``."""
-    amount, unit = delay.strip().split()
-    return int(amount) * _UNITS[unit.lower().rstrip("s")]
+def delay_seconds(spark: SparkSession, delay: str) -> int:
+    """Seconds in a watermark delay, in any form that Spark accepts; a month counts 31 days."""
+    end = F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL '{delay}'")
+    return spark.range(1).select(F.unix_seconds(end)).first()[0]
 
 
 class FirstSightingWriter:
     """``foreachBatch`` function over rows ``hs, slot, user_id, seq, epoch_s``.
 
     Writes ``window_end, slot, user_id, seq`` for sightings new to the stream.
+    With ``client_factory`` (see :func:`eventlens.sinks.keyvalue.upsert_hash`) the
+    number of slots seen in each hour goes to a key-value hash.
     """
 
-    def __init__(self, spark: SparkSession, run: StreamRun, delay_s: int):
-        self.spark = spark
-        self.delay_s = delay_s
-        self.output = run.output
-        self.progress = run.output_for("progress")
-
-    def _previous_max_epoch(self, batch_id: int) -> int | None:
-        if not has_batches(self.spark, self.progress):
-            return None
-        row = (self.spark.read.parquet(self.progress).where(F.col("batch_id") < F.lit(batch_id))
-               .agg(F.max("max_epoch")).first())
-        return None if row is None or row[0] is None else int(row[0])
+    def __init__(self, spark: SparkSession, run: StreamRun, delay_s: int,
+                 client_factory: Callable[[], object] | None = None, hash_name: str = VISITOR_HASH):
+        self.delay_s, self.client_factory, self.hash_name = delay_s, client_factory, hash_name
+        self.sightings = DatedTable(spark, run.output, "window_end timestamp, slot bigint, user_id bigint, seq bigint, "
+                                                       "day date")
+        self.highest = CarriedTable(spark, run, "highest", "epoch_s bigint")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev_max = self._previous_max_epoch(batch_id)
-        rows = batch
-        if prev_max is not None:
-            watermark = prev_max - self.delay_s
-            rows = rows.where(F.col("hs") + F.lit(HOUR) > F.lit(watermark))
+        before = self.highest.before(batch_id)
+        top = before.first()
+        rows = batch if top is None or top[0] is None else batch.where(F.col("hs") + HOUR > top[0] - self.delay_s)
         firsts = (rows.groupBy("hs", "slot")
-                  .agg(F.min(F.struct("seq", "user_id")).alias("f"), F.max("epoch_s").alias("_top"))
-                  .select(F.timestamp_seconds(F.col("hs") + F.lit(HOUR)).alias("window_end"), "hs", "slot",
-                          F.col("f.user_id").alias("user_id"), F.col("f.seq").alias("seq"), "_top")
+                  .agg(F.min(F.struct("seq", "user_id")).alias("f"), F.max("epoch_s").alias("epoch_s"))
+                  .select(F.timestamp_seconds(F.col("hs") + HOUR).alias("window_end"), "slot", "f.user_id", "f.seq",
+                          utc_day(F.col("hs")).alias("day"), "epoch_s")
                   .persist())
         try:
-            lo, hi, top = firsts.agg(F.min("hs"), F.max("hs"), F.max("_top")).first()
-            new = firsts.select("window_end", "slot", "user_id", "seq")
-            if lo is not None and has_batches(self.spark, self.output):
-                seen = (self.spark.read.parquet(self.output)
-                        .where((F.col("batch_id") < F.lit(batch_id))
-                               & F.col("window_end").between(F.timestamp_seconds(F.lit(lo + HOUR)),
-                                                             F.timestamp_seconds(F.lit(hi + HOUR))))
-                        .select("window_end", "slot"))
-                new = new.join(seen, ["window_end", "slot"], "left_anti")
-            new.write.mode("overwrite").parquet(os.path.join(self.output, f"batch_id={batch_id}"))
-            known = [x for x in (prev_max, top) if x is not None]
-            (self.spark.createDataFrame([(max(known) if known else None,)], "max_epoch bigint").write.mode("overwrite")
-             .parquet(os.path.join(self.progress, f"batch_id={batch_id}")))
+            earlier = self.sightings.earlier(firsts, batch_id)
+            self.sightings.append(firsts.join(earlier, ["window_end", "slot"], "left_anti"), batch_id)
+            if self.client_factory:
+                self._publish(firsts, batch_id)
+            self.highest.replace(before.unionByName(firsts.select("epoch_s")).agg(F.max("epoch_s").alias("epoch_s")), batch_id)
         finally:
             firsts.unpersist()
+
+    def _publish(self, firsts: DataFrame, batch_id: int) -> None:
+        hours = firsts.select("window_end").distinct()
+        counts = (self.sightings.earlier(firsts, batch_id + 1).join(hours, "window_end", "left_semi")
+                  .groupBy("window_end").agg(F.count("*").alias("n")))
+        keyvalue.upsert_hash(keyvalue.hash_rows(counts, self.hash_name, F.unix_millis("window_end"), F.col("n"),
+                                                F.col("window_end")), self.client_factory)
