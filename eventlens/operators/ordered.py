@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNBOUNDED_PRECEDING = Window.unboundedPreceding
 UNBOUNDED_FOLLOWING = Window.unboundedFollowing
@@ -44,20 +45,22 @@ def seq_bucket(seq_col: str, span: int) -> Column:
     return F.floor(F.col(seq_col) / F.lit(span))
 
 
-def _key_match(left: DataFrame, right_prefix: str, keys: Sequence[str]) -> list[Column]:
-    conds = [left[k].eqNullSafe(F.col(f"{right_prefix}{i}")) for i, k in enumerate(keys)]
-    conds.append(left["_b"] == F.col(f"{right_prefix}b"))
-    return conds
+def _with_parts(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """Add the keys and the bucket (``_b``) in columns without nulls, and name those of the keys.
 
-
-def _renamed_keys(keys: Sequence[str], prefix: str) -> list[Column]:
-    cols = [F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)]
-    cols.append(F.col("_b").alias(f"{prefix}b"))
-    return cols
-
-
-def _drop_prefixed(df: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
-    return df.drop(*[f"{prefix}{i}" for i in range(len(keys))], f"{prefix}b")
+    Windows and joins of a scan use these same columns, so that its rows are
+    shuffled once. Null keys equal each other.
+    """
+    parts = {}
+    for i, k in enumerate(keys):
+        kind = df.schema[k].dataType
+        if isinstance(kind, (T.StringType, T.IntegralType)):
+            blank = F.lit("" if isinstance(kind, T.StringType) else 0).cast(kind)
+            parts |= {f"_k{i}": F.coalesce(F.col(k), blank), f"_k{i}_null": F.col(k).isNull()}
+        else:
+            parts[f"_k{i}"] = F.struct(k)
+    parts = parts or {"_k": F.lit(0)}
+    return df.withColumns(parts | {"_b": F.coalesce(bucket.cast("long"), F.lit(-2**63))}), list(parts)
 
 
 def _slice_last(arr: Column, k: int) -> Column:
@@ -72,24 +75,24 @@ def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Each element is a struct of the order columns and ``fields``.
     """
     rec_cols = list(dict.fromkeys([*order, *fields]))
-    d = df.withColumn("_b", bucket).withColumn("_rec", F.struct(*rec_cols))
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    d, parts = _with_parts(df, keys, bucket)
+    d = d.withColumn("_rec", F.struct(*rec_cols))
+    w = Window.partitionBy(*parts, "_b").orderBy(*order)
     whole = w.rowsBetween(UNBOUNDED_PRECEDING, UNBOUNDED_FOLLOWING)
     d = (d.withColumn("_inb", F.array(*[F.lag("_rec", j).over(w) for j in range(k, 0, -1)]))
           .withColumn("_pos", F.row_number().over(w))
           .withColumn("_cnt", F.count(F.lit(1)).over(whole)))
     tails = (d.where(F.col("_pos") > F.col("_cnt") - F.lit(k))
-              .groupBy(*keys, "_b")
+              .groupBy(*parts, "_b")
               .agg(F.sort_array(F.collect_list("_rec")).alias("_tail")))
-    wt = Window.partitionBy(*keys).orderBy("_b").rowsBetween(-k, -1)
-    carry = tails.select(*_renamed_keys(keys, "_ck"),
-                         F.flatten(F.collect_list("_tail").over(wt)).alias("_carry"))
-    joined = d.join(carry, _key_match(d, "_ck", keys), "left")
+    wt = Window.partitionBy(*parts).orderBy("_b").rowsBetween(-k, -1)
+    carry = tails.select(*parts, "_b", F.flatten(F.collect_list("_tail").over(wt)).alias("_carry"))
+    joined = d.join(carry, [*parts, "_b"], "left")
     inb = F.filter(F.col("_inb"), lambda r: r.isNotNull())
     # An empty array of the record type stands in for a missing carry.
     both = F.concat(F.coalesce(F.col("_carry"), F.slice(F.col("_inb"), 1, 0)), inb)
     out = joined.withColumn(name, _slice_last(both, k))
-    return _drop_prefixed(out, "_ck", keys).drop("_b", "_rec", "_inb", "_pos", "_cnt", "_carry")
+    return out.drop(*parts, "_b", "_rec", "_inb", "_pos", "_cnt", "_carry")
 
 
 def with_previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -108,20 +111,21 @@ def with_next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     and ``fields``; it is null when no later target exists.
     """
     rec_cols = list(dict.fromkeys([*order, *fields]))
-    d = (df.withColumn("_b", bucket).withColumn("_rec", F.struct(*rec_cols))
-           .withColumn("_tgt", F.coalesce(is_target, F.lit(False))))
+    d, parts = _with_parts(df, keys, bucket)
+    d = (d.withColumn("_rec", F.struct(*rec_cols))
+          .withColumn("_tgt", F.coalesce(is_target, F.lit(False))))
     target_rec = F.when(F.col("_tgt"), F.col("_rec"))
     # Rows after the current one are the rows before it in descending order;
     # a frame growing from the start is computed incrementally.
-    wdesc = (Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).desc() for c in order])
+    wdesc = (Window.partitionBy(*parts, "_b").orderBy(*[F.col(c).desc() for c in order])
              .rowsBetween(UNBOUNDED_PRECEDING, -1))
     d = d.withColumn("_nxt", F.min(target_rec).over(wdesc))
-    heads = d.groupBy(*keys, "_b").agg(F.min(target_rec).alias("_head"))
-    wt = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(UNBOUNDED_PRECEDING, -1)
-    carry = heads.select(*_renamed_keys(keys, "_ck"), F.min("_head").over(wt).alias("_carry"))
-    joined = d.join(carry, _key_match(d, "_ck", keys), "left")
+    heads = d.groupBy(*parts, "_b").agg(F.min(target_rec).alias("_head"))
+    wt = Window.partitionBy(*parts).orderBy(F.col("_b").desc()).rowsBetween(UNBOUNDED_PRECEDING, -1)
+    carry = heads.select(*parts, "_b", F.min("_head").over(wt).alias("_carry"))
+    joined = d.join(carry, [*parts, "_b"], "left")
     out = joined.withColumn(name, F.coalesce(F.col("_nxt"), F.col("_carry")))
-    return _drop_prefixed(out, "_ck", keys).drop("_b", "_rec", "_tgt", "_nxt", "_carry")
+    return out.drop(*parts, "_b", "_rec", "_tgt", "_nxt", "_carry")
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -133,16 +137,16 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     Nulls are skipped, so a running sum, min or max is null until the first
     non-null value. With ``inclusive=False`` a row sees only the rows before it.
     """
-    d = df.withColumn("_b", bucket)
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    d, parts = _with_parts(df, keys, bucket)
+    w = Window.partitionBy(*parts, "_b").orderBy(*order)
     frame = w.rowsBetween(UNBOUNDED_PRECEDING, 0 if inclusive else -1)
     specs = [(name, kind, F.col(c) if isinstance(c, str) else c) for name, kind, c in aggs]
     d = d.withColumns({f"_in_{name}": _AGG[kind](c).over(frame) for name, kind, c in specs})
-    totals = d.groupBy(*keys, "_b").agg(*[_AGG[kind](c).alias(f"_t_{name}") for name, kind, c in specs])
-    wt = Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED_PRECEDING, -1)
-    carry = totals.select(*_renamed_keys(keys, "_ck"),
+    totals = d.groupBy(*parts, "_b").agg(*[_AGG[kind](c).alias(f"_t_{name}") for name, kind, c in specs])
+    wt = Window.partitionBy(*parts).orderBy("_b").rowsBetween(UNBOUNDED_PRECEDING, -1)
+    carry = totals.select(*parts, "_b",
                           *[_MERGE[kind](f"_t_{name}").over(wt).alias(f"_c_{name}") for name, kind, _ in specs])
-    joined = d.join(carry, _key_match(d, "_ck", keys), "left")
+    joined = d.join(carry, [*parts, "_b"], "left")
     combined = {}
     for name, kind, _ in specs:
         c, i = F.col(f"_c_{name}"), F.col(f"_in_{name}")
@@ -158,4 +162,4 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
             combined[name] = F.when(c.isNull(), i).when(i.isNull(), c).otherwise(c + i)
     out = joined.withColumns(combined)
     drop = [f"_in_{n}" for n, _, _ in specs] + [f"_c_{n}" for n, _, _ in specs]
-    return _drop_prefixed(out, "_ck", keys).drop("_b", *drop)
+    return out.drop(*parts, "_b", *drop)

@@ -146,3 +146,16 @@ def test_routing_tags_and_labelled_merge(spark):
     merged = merge_labelled([(df.where("id = 1"), 1, F.lit("left")), (df.where("id > 1"), 2, F.col("key"))],
                             ["id"])
     assert sorted((r.id, r.side, r.label) for r in merged.collect()) == [(1, 1, "left"), (2, 2, "b"), (3, 2, None)]
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark):
+    """One exchange for the rows; three for the sums per bucket, which are few."""
+    rows = spark.createDataFrame([("a", i, 1.0) for i in range(50)], "k string, t long, v double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = with_running(rows, ["k"], ["t"], time_bucket("t", 10), [("s", "sum", "v")])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 4
