@@ -2,8 +2,9 @@
 
 A page is read as a stream of parser events into lines of text. Lines dense in
 text and poor in tags, after smoothing over their neighbours, mark the content
-region. The article is the ``article`` or ``main`` element around it; without
-one, it is all of the page except furniture and menus.
+region. An element whose name sounds like page furniture is left out, unless it
+holds that region. The article is the ``article`` or ``main`` element around the
+region; without one, it is all of the page except furniture and menus.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("article aside body div footer form header main nav section table ul ol dl".split())
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "aside button footer form head iframe nav noscript object script select style svg template textarea".split())
+    "aside button footer head iframe nav noscript object script select style svg template textarea".split())
 #: Words in class, id or role that name page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -51,48 +53,75 @@ IMPLIED_ENDS = {
 }
 
 
+class Line(NamedTuple):
+    """A line of text, its tags, its number of links if it has no other words (else 0), and the element around it."""
+
+    text: str
+    tags: int
+    links: int
+    element: int
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, containers around it)`` for each line outside of page furniture.
+    """Collects the lines of a page and the elements that can hold them.
 
-    ``links`` has each line's number of links if it has no other words, else 0.
+    Elements are numbered as they open, after the one around them (``parents``;
+    0 is the page). ``furniture`` tells which ones are named like page furniture.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.links: list[int] = []
-        self.names: list[str] = []
-        self._open: list[tuple[str, int | None]] = []
-        self._furniture: int | None = None  # how many elements are open around the furniture being skipped
+        self.lines: list[Line] = []
+        self.names, self.parents, self.furniture = [""], [0], [False]
+        self.titled: set[int] = set()  # articles with a heading of the first level
+        self._open: list[tuple[str, int]] = []  # with the innermost numbered element
+        self._counts: dict[str, int] = {}
+        self._skipped: int | None = None  # how many elements are open around the one being skipped
         self._text: list[str] = []
         self._tags = self._links = 0
         self._has_words = False  # outside of links
 
+    @property
+    def _element(self) -> int:
+        return self._open[-1][1] if self._open else 0
+
+    def _push(self, tag: str, element: int) -> None:
+        self._open.append((tag, element))
+        self._counts[tag] = self._counts.get(tag, 0) + 1
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, tuple(n for _, n in self._open if n is not None)))
-            self.links.append(0 if self._has_words else self._links)
+            self.lines.append(Line(text, self._tags, 0 if self._has_words else self._links, self._element))
         self._text, self._tags, self._links, self._has_words = [], 0, 0, False
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
+        if tag == "form":
             return True
         names = {word for key, value in attrs if key in ("class", "id", "role") and value
                  for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())}
         if tag in ("html", "body", "main") or (tag == "article" and "comment" not in names):
             return False
-        in_article = any(name in ("article", "main") for name, _ in self._open)
+        in_article = self._counts.get("article") or self._counts.get("main")
         return bool(names & FURNITURE) or (not in_article and (tag == "header" or "header" in names))
 
     def _close(self, names: frozenset[str], scopes: frozenset[str]) -> None:
         """End the innermost open element of these names, with all in it, unless one of ``scopes`` is in between."""
+        for name in names:
+            if self._counts.get(name):
+                break
+        else:
+            return
         for depth in reversed(range(len(self._open))):
             tag = self._open[depth][0]
             if tag in names:
+                if self._open[-1][1] != (self._open[depth - 1][1] if depth else 0):
+                    self._end_line()
+                for name, _ in self._open[depth:]:
+                    self._counts[name] -= 1
                 del self._open[depth:]
-                if self._furniture is not None and depth <= self._furniture:
-                    self._furniture = None
+                if self._skipped is not None and depth <= self._skipped:
+                    self._skipped = None
                 return
             if tag in scopes:
                 return
@@ -107,38 +136,48 @@ class _Lines(HTMLParser):
             self._close(frozenset(["p"]), SCOPES)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._skipped is None and tag in BLOCKS:
+            self._end_line()
         self._close_implied(tag)
-        if self._furniture is not None:
+        if self._skipped is not None:
             if tag not in VOID:
-                self._open.append((tag, None))
+                self._push(tag, self._element)
             return
-        if tag in BLOCKS:
-            self._end_line()
-        elif tag == "br" or tag in ("td", "th"):
+        if tag == "br" or tag in ("td", "th"):
             self._text.append(" ")
         self._tags += 1
         self._links += tag == "a"
-        if tag not in VOID and self._is_furniture(tag, attrs):
+        if tag == "h1":
+            element = self._element
+            while element:
+                self.titled.add(element)
+                element = self.parents[element]
+        if tag in VOID:
+            return
+        furniture = tag not in SKIPPED and self._is_furniture(tag, attrs)
+        if tag in SKIPPED or furniture:
             self._end_line()
-            self._furniture = len(self._open)
-            self._open.append((tag, None))
-        elif tag in CONTAINERS:
-            self._open.append((tag, len(self.names)))
+        if tag in SKIPPED:
+            self._skipped = len(self._open)
+        elif furniture or tag in CONTAINERS:
             self.names.append(tag)
-        elif tag not in VOID:
-            self._open.append((tag, None))
+            self.parents.append(self._element)
+            self.furniture.append(furniture)
+            self._push(tag, len(self.names) - 1)
+            return
+        self._push(tag, self._element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS and self._furniture is None:
+        if tag in BLOCKS and self._skipped is None:
             self._end_line()
         if tag not in ("body", "html"):  # what follows these still belongs to the body
             # An inline element's end tag does not reach out of a block.
             self._close(frozenset([tag]), SCOPES if tag in BLOCKS or tag in SCOPES else BLOCKS | SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if self._furniture is None:
+        if self._skipped is None:
             self._text.append(data)
-            if not self._has_words and not any(tag == "a" for tag, _ in self._open):
+            if not self._has_words and not self._counts.get("a"):
                 self._has_words = any(map(str.isalnum, data))
 
     def close(self) -> None:
@@ -157,51 +196,87 @@ def dense_lines(lengths: list[int], tags: list[int]) -> np.ndarray:
         low, high = smooth[smooth < threshold], smooth[smooth >= threshold]
         if not len(low) or not len(high):
             break
-        threshold = (low.mean() + high.mean()) / 2
+        threshold = (low.sum() / len(low) + high.sum() / len(high)) / 2
     return smooth >= threshold
 
 
-def _menu_lines(links: list[int]) -> list[bool]:
+def _menu_lines(lines: list[Line]) -> list[bool]:
     """Which lines belong to a stretch of lines with two or more links and no other words."""
     out: list[bool] = []
-    for linked, stretch in groupby(links, bool):
-        counts = list(stretch)
+    for linked, stretch in groupby(lines, lambda line: line.links > 0):
+        counts = [line.links for line in stretch]
         out += [linked and sum(counts) >= 2] * len(counts)
     return out
 
 
+def _sums(elements: list[int], values: list[int], parents: list[int]) -> list[int]:
+    """The sum of the values within each element; those of the whole page at 0."""
+    held = [0] * len(parents)
+    for element, value in zip(elements, values):
+        held[element] += value
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    return held
+
+
+def _dense_text(lines: list[Line], parents: list[int]) -> list[int]:
+    """The characters of dense lines within each element."""
+    sizes = [len(x.text) for x in lines]
+    dense = dense_lines(sizes, [x.tags for x in lines])
+    return _sums([x.element for x in lines], [n * d for n, d in zip(sizes, dense.tolist())], parents)
+
+
+def _inside(marked: list[bool], parents: list[int]) -> list[bool]:
+    """Which elements are marked themselves or lie in one that is."""
+    out = list(marked)
+    for element in range(1, len(parents)):
+        out[element] |= out[parents[element]]
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none.
 
     The content region is the innermost element with nine tenths of the dense
-    text. The outermost ``article`` or ``main`` element around it is the article.
-    Where there is none, a title, lead or last paragraph may stand beside the
-    region, so that every line counts except menus outside of the region. Page
-    furniture never counts.
+    text. Elements named like page furniture are left out. Where no ``article`` or
+    ``main`` remains, one with several lines that holds nine tenths of the dense
+    text itself stays: it wraps the content. The outermost
+    ``article`` or ``main`` element around the region is the article, with the
+    lines right before it if they have its title. Where there is none, a title,
+    lead or last paragraph may stand beside the region, so that every line counts
+    except menus outside of the region.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = parser.lines
+    lines, parents = parser.lines, parser.parents
+    if not lines:
+        return ""
+    left_out = _inside(parser.furniture, parents)
+    in_article = _inside([name in ("article", "main") for name in parser.names], parents)
+    if not any(in_article[x.element] and not left_out[x.element] for x in lines):
+        held, counts = _dense_text(lines, parents), _sums([x.element for x in lines], [1] * len(lines), parents)
+        left_out = _inside([f and (10 * n < 9 * held[0] or counts[e] < 2)
+                            for e, (f, n) in enumerate(zip(parser.furniture, held))], parents)
+    lines = [line for line in lines if not left_out[line.element]]
     if not lines:
         return ""
-    dense = dense_lines([len(text) for text, _, _ in lines], [tags for _, tags, _ in lines])
-    weight: dict[int, int] = {}
-    for (text, _, around), is_dense in zip(lines, dense):
-        if is_dense:
-            for container in around:
-                weight[container] = weight.get(container, 0) + len(text)
-    total = sum(len(text) for (text, _, _), is_dense in zip(lines, dense) if is_dense)
-    holding = [c for c, n in weight.items() if 10 * n >= 9 * total]
-    if not holding:
-        return "\n".join(text for text, _, _ in lines)
-    region = max(holding)
-    path = next(around for _, _, around in lines if region in around)
-    article = next((c for c in path[:path.index(region) + 1] if parser.names[c] in ("article", "main")), None)
-    if article is not None:
-        return "\n".join(text for text, _, around in lines if article in around)
-    return "\n".join(text for (text, _, around), is_menu in zip(lines, _menu_lines(parser.links))
-                     if region in around or not is_menu)
+    held = _dense_text(lines, parents)
+    region = max(e for e, n in enumerate(held) if 10 * n >= 9 * held[0])
+    article, element = None, region
+    while element:
+        article = element if parser.names[element] in ("article", "main") else article
+        element = parents[element]
+    menus = _menu_lines(lines)
+    within = _inside([e == (region if article is None else article) for e in range(len(parents))], parents)
+    if article is None:
+        return "\n".join(x.text for x, menu in zip(lines, menus) if within[x.element] or not menu)
+    first = next(i for i, x in enumerate(lines) if within[x.element])
+    before = first
+    if article not in parser.titled:
+        while before and lines[before - 1].element == parents[article] and not menus[before - 1]:
+            before -= 1
+    return "\n".join(x.text for i, x in enumerate(lines) if within[x.element] or before <= i < first)
 
 
 @F.pandas_udf(T.StringType())
