@@ -13,8 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest n-gram of the models, slots per order and the weight of the next lower order.
-ORDER, SLOTS, BACKOFF = 4, 8192, 2.0
+from eventlens.storage import materialize
+
+#: Longest n-gram of the models and the weight of the next lower order.
+ORDER, BACKOFF = 4, 2.0
 _PAD = "\x02" * (ORDER - 1)
 
 
@@ -38,54 +40,37 @@ def rule_column(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _positions(urls: DataFrame) -> DataFrame:
-    """One row per character of host and path and for their end, as ``chars`` and ``at``."""
-    return (urls.withColumn("chars", F.concat(F.lit(_PAD), "host", "path", F.lit("\x03")))
-            .withColumn("at", F.explode(F.sequence(F.lit(ORDER), F.length("chars")))))
-
-
-def _slot(order: int, gram: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(order), gram), F.lit(SLOTS)).cast("int") + (order - 1) * SLOTS
-
+def _windows(urls: DataFrame) -> DataFrame:
+    """Add ``gram``, in one row for each character of host and path and for their end: it and the ones before."""
+    chars = F.concat(F.lit(_PAD), "host", "path", F.lit("\x03"))
+    at = F.explode(F.sequence(F.lit(1), F.length(chars) - (ORDER - 1)))
+    return urls.withColumns({"chars": chars, "at": at}).select(
+        *urls.columns, F.substring("chars", F.col("at"), F.lit(ORDER)).alias("gram"))
 
-def _grams() -> list[tuple[Column, Column]]:
-    """For each order, the slots of the n-gram that ends at a position and of its context."""
-    chars, at = F.col("chars"), F.col("at")
-    return [(_slot(k, F.substring(chars, at - (k - 1), F.lit(k))),
-             _slot(k, F.substring(chars, at - (k - 1), F.lit(k - 1)))) for k in range(1, ORDER + 1)]
 
+def train(urls: DataFrame, known: DataFrame) -> DataFrame:
+    """The model's log-likelihood ratios for all n-grams of the URLs ``known (host, path)``.
 
-def train(urls: DataFrame) -> DataFrame:
-    """Count the n-grams of ``urls (host, path, allowed boolean)``.
-
-    Returns one row with one array of fixed length: counts by slot of the
-    n-grams and of their contexts for allowed, then for blocked URLs.
+    Learns from ``urls (host, path, allowed boolean)``. Each ``gram`` of ``ORDER``
+    characters gets as ``ratio`` the log-probability of its last character after
+    the others in allowed URLs, less that in blocked ones. Counts are exact; each
+    order is smoothed with the next lower one.
     """
-    size = ORDER * SLOTS
-    slots = F.array(*(s for gram, context in _grams() for s in (gram, context + size)))
-    counts = (_positions(urls).select("allowed", F.explode(slots).alias("slot"))
-              .groupBy((F.col("slot") + F.when(F.col("allowed"), 0).otherwise(2 * size)).alias("slot")).count())
-    every = urls.sparkSession.range(4 * size).select(F.col("id").cast("int").alias("slot"))
-    filled = every.join(counts, "slot", "left").select("slot", F.coalesce("count", F.lit(0)).alias("n"))
-    ordered = F.sort_array(F.collect_list(F.struct("slot", "n")))
-    return filled.agg(F.transform(ordered, lambda x: x["n"].cast("double")).alias("counts"))
+    allowed = F.col("allowed").cast("long")
+    seen = _windows(urls).groupBy("gram").agg(F.sum(allowed).alias("n1"), F.sum(1 - allowed).alias("n0"))
+    grams = materialize(_windows(known).select("gram").distinct().join(seen, "gram", "full").fillna(0), "url-grams")
+    found, p = grams, {1: F.lit(1 / 256), 0: F.lit(1 / 256)}
+    for k in range(1, ORDER + 1):
+        for name, part in ((f"last{k}", F.right("gram", F.lit(k))), (f"before{k}", F.substring("gram", ORDER + 1 - k, k - 1))):
+            counts = grams.groupBy(part.alias(name)).agg(*(F.sum(f"n{x}").alias(f"{name}_{x}") for x in p))
+            found = found.withColumn(name, part).join(counts, name)
+        p = {x: (F.col(f"last{k}_{x}") + BACKOFF * lower) / (F.col(f"before{k}_{x}") + BACKOFF) for x, lower in p.items()}
+    return materialize(found.select("gram", (F.log(p[1]) - F.log(p[0])).alias("ratio")), "url-model")
 
 
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``score`` to ``urls (host, path, ...)``: mean log-likelihood as allowed minus as blocked."""
-    counts, size = model.scalar(), ORDER * SLOTS
-
-    def log_likelihood(first: int) -> Column:
-        p = F.lit(1 / 256)
-        for gram, context in _grams():
-            seen = F.get(counts, context + (first + size))
-            p = (F.least(F.get(counts, gram + first), seen) + BACKOFF * p) / (seen + BACKOFF)
-        return F.log(p)
-
-    columns = urls.columns
-    return (_positions(urls.withColumn("__row", F.monotonically_increasing_id()))
-            .withColumn("ratio", log_likelihood(0) - log_likelihood(2 * size))
-            .groupBy("__row", *columns).agg(F.avg("ratio").alias("score")).drop("__row"))
+    """Mean log-likelihood as allowed minus as blocked for each of the distinct ``urls (host, path)``."""
+    return _windows(urls).join(model, "gram").groupBy("host", "path").agg(F.avg("ratio").alias("score"))
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFrame:
@@ -104,13 +89,14 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     ruled = (parts.where("rule is not null").select("host", "path", F.col("rule").isin(allow).alias("allowed"))
              .distinct())
     held_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
-    model = train(ruled.where(~held_out))
+    urls = parts.select("host", "path").distinct()
+    scores = materialize(score(urls, train(ruled.where(~held_out), urls)), "url-scores")
 
     mean, spread = ({kind: of(F.when(F.col("allowed") == kind, F.col("score"))) for kind in (True, False)}
                     for of in (F.avg, F.stddev_pop))
-    threshold = score(ruled.where(held_out), model).agg(
+    threshold = scores.join(ruled.where(held_out), ["host", "path"]).agg(
         (mean[True] * spread[False] + mean[False] * spread[True]) / F.nullif(spread[True] + spread[False], F.lit(0.0)))
     allowed = F.when(F.col("rule").isNotNull(), F.col("rule").isin(allow)).otherwise(
         F.col("score") >= F.coalesce(threshold.scalar(), F.lit(0.0)))
-    return score(parts, model).select(
+    return parts.join(scores, ["host", "path"]).select(
         "page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "score")
