@@ -254,7 +254,7 @@ g AS (SELECT id, run, min(epoch_s) AS st, max(epoch_s) AS la FROM s GROUP BY id,
 SELECT id, epoch_ms(st * 1000) AS run_start, epoch_ms((st + 5) * 1000) AS alert_ts FROM g WHERE la >= st + 5
 """
 
-_LATE_CLASSES_SQL = """
+LATE_CLASSES_SQL = """
 WITH m AS (SELECT *, epoch_s - epoch_s % 5 AS ws,
                   max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) * 1000 - 3000 AS wm
            FROM sensor_readings)
@@ -264,15 +264,15 @@ FROM m
 """
 
 LATE_ROW_CLASSES_SQL = f"""
-SELECT seq, id, epoch_s, epoch_ms((ws + 5) * 1000) AS window_end, class FROM ({_LATE_CLASSES_SQL})
+SELECT seq, id, epoch_s, epoch_ms((ws + 5) * 1000) AS window_end, class FROM ({LATE_CLASSES_SQL})
 """
 
 LATE_ROWS_SIDE_OUTPUT_SQL = f"""
-SELECT id, epoch_s, level, seq FROM ({_LATE_CLASSES_SQL}) WHERE class = 'too_late'
+SELECT id, epoch_s, level, seq FROM ({LATE_CLASSES_SQL}) WHERE class = 'too_late'
 """
 
 WINDOW_REVISIONS_SQL = f"""
 SELECT id, epoch_ms((ws + 5) * 1000) AS window_end, count(*) AS n, sum(level) AS sum_level,
        max(CASE WHEN class = 'on_time' THEN 1 ELSE 0 END) + count(*) FILTER (WHERE class = 'late_allowed') AS emissions
-FROM ({_LATE_CLASSES_SQL}) WHERE class <> 'too_late' GROUP BY id, ws
+FROM ({LATE_CLASSES_SQL}) WHERE class <> 'too_late' GROUP BY id, ws
 """

@@ -16,8 +16,8 @@ from eventlens.functions.time import seconds_ts
 from eventlens.operators.lateness import LATE_ALLOWED, ON_TIME, TOO_LATE, classify_late_rows
 from eventlens.operators.ordered import seq_bucket, with_running
 from eventlens.operators.ranking import top_n
-from eventlens.plans.sensors import (ARRIVAL_SPAN, LATE_DELAY_MS, LATE_LATENESS_MS, LATE_WINDOW_S, fold_numbered,
-                                     numbered_readings)
+from eventlens.plans.sensors import (ARRIVAL_SPAN, LATE_CLASSES_SQL, LATE_DELAY_MS, LATE_LATENESS_MS, LATE_WINDOW_S,
+                                     fold_numbered, numbered_readings)
 from eventlens.sources.tables import read_table_stream, schema_of
 from eventlens.streaming.carried import BatchOutputs, CarriedTable
 from eventlens.streaming.runner import END_OF_INPUT_EPOCH_S, StreamRun, close_input, read_output, with_control
@@ -151,3 +151,19 @@ def stream_late_rows_side_output(spark: SparkSession, source_dir: str, run: Stre
     return read_output(spark, run.output_for("late"), "id string, epoch_s bigint, level double, seq bigint")
 
 
+# --- The same results in SQL (DuckDB) over a table named sensor_feed --------------------
+
+_FEED_CLASSES_SQL = LATE_CLASSES_SQL.replace("sensor_readings", "sensor_feed")
+
+LATE_FEED_ROWS_SQL = f"SELECT id, epoch_s, level, seq FROM ({_FEED_CLASSES_SQL}) WHERE class = 'too_late'"
+
+FEED_REVISIONS_SQL = f"""
+WITH c AS (SELECT *, CAST(class = 'on_time' AS BIGINT) AS on_time FROM ({_FEED_CLASSES_SQL}) WHERE class <> 'too_late'),
+r AS (SELECT id, ws, class, max(on_time) OVER w + sum(1 - on_time) OVER w AS emission, count(*) OVER w AS n,
+             sum(level) OVER w AS sum_level
+      FROM c WINDOW w AS (PARTITION BY id, ws ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT id, epoch_ms((ws + 5) * 1000) AS window_end, CAST(emission AS BIGINT) AS emission, n, sum_level
+FROM r WHERE class = 'late_allowed'
+UNION ALL
+SELECT id, epoch_ms((ws + 5) * 1000), 1, count(*), sum(level) FROM c WHERE class = 'on_time' GROUP BY id, ws
+"""

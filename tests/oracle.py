@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("user_behavior", "access_log", "marketing_events", "ad_clicks", "logins",
-          "order_events", "receipts", "sensor_readings", "text_lines")
+          "order_events", "receipts", "sensor_readings", "sensor_feed", "text_lines")
 
 
 def duck(base_dir: str):
