@@ -14,8 +14,10 @@ kept as pane counts only (five minutes for hot items, five seconds for URLs and
 ad clicks); windows are built per micro-batch once the watermark closes them
 (:mod:`eventlens.streaming.panes`), so state does not grow with the number of
 windows per row. Rankings are taken per micro-batch from the windows closed in that
-batch (a window's rows are always emitted together). Order-sensitive jobs use
-the processors of :mod:`eventlens.streaming.stateful`.
+batch (a window's rows are always emitted together). Order-sensitive jobs run
+their batch form over rows that are complete (:mod:`eventlens.streaming.settled`);
+where a decision may wait without limit, they use the processors of
+:mod:`eventlens.streaming.stateful`.
 """
 
 from __future__ import annotations
@@ -27,12 +29,17 @@ from eventlens.functions.slots import visitor_slot
 from eventlens.functions.text import split_words
 from eventlens.functions.time import floor_to
 from eventlens.operators.ranking import top_n
+from eventlens.plans.logins import login_fail_consecutive, login_fail_repeats
+from eventlens.plans.orders import order_pay_latency
 from eventlens.plans.shop import SHOP_BEHAVIORS
+from eventlens.plans.words import running_word_count
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table_stream, schema_of
 from eventlens.streaming import stateful
+from eventlens.streaming.carried import BatchOutputs, CarriedTable
 from eventlens.streaming.panes import PaneWindowWriter, pane_counts
 from eventlens.streaming.sightings import FirstSightingWriter, delay_seconds
+from eventlens.streaming.settled import Settled
 from eventlens.streaming.runner import (DEFAULT_DELAY, END_OF_INPUT_EPOCH_S, FLUSH_EPOCH_S, StreamRun, close_input, drop_end,
                                         keep, read_output, require_rocksdb, run_available, start_appending,
                                         with_control)
@@ -103,37 +110,6 @@ def channel_stats_stream(rows: DataFrame) -> DataFrame:
 
 # --- order-sensitive jobs -------------------------------------------------------
 
-_ALERT_SCHEMA = "user_id bigint, first_epoch bigint, first_seq bigint, second_epoch bigint, second_seq bigint"
-
-
-def _alerts(df: DataFrame) -> DataFrame:
-    return df.select("user_id", _seconds("first_epoch").alias("first_ts"), "first_seq",
-                     _seconds("second_epoch").alias("second_ts"), "second_seq")
-
-
-def login_fail_repeats_stream(rows: DataFrame, gap_s: int = 2) -> DataFrame:
-    fails = drop_end(keep(rows, F.col("event_type") == F.lit("fail"))).select("user_id", "epoch_s", "seq", "ts")
-    out = fails.groupBy("user_id").transformWithStateInPandas(
-        stateful.FailRepeatsProcessor(gap_s), _ALERT_SCHEMA, "Append", "EventTime")
-    return _alerts(out)
-
-
-def login_fail_consecutive_stream(rows: DataFrame, gap_s: int = 2) -> DataFrame:
-    r = drop_end(rows).select("user_id", "epoch_s", "seq", "event_type", "ts")
-    out = r.groupBy("user_id").transformWithStateInPandas(
-        stateful.FailConsecutiveProcessor(gap_s), _ALERT_SCHEMA, "Append", "EventTime")
-    return _alerts(out)
-
-
-def order_pay_latency_stream(rows: DataFrame, within_s: int = 900) -> DataFrame:
-    r = drop_end(rows).select("order_id", "epoch_s", "seq", "event_type", "ts")
-    out = r.groupBy("order_id").transformWithStateInPandas(
-        stateful.PayLatencyProcessor(within_s),
-        "order_id bigint, created_epoch bigint, paid_epoch bigint, seconds bigint", "Append", "EventTime")
-    return out.select("order_id", _seconds("created_epoch").alias("created_ts"),
-                      _seconds("paid_epoch").alias("paid_ts"), "seconds")
-
-
 def order_timeouts_stream(rows: DataFrame, within_s: int = 900) -> DataFrame:
     r = drop_end(rows).select("order_id", "epoch_s", "seq", "event_type", "ts")
     return r.groupBy("order_id").transformWithStateInPandas(
@@ -164,13 +140,6 @@ def new_visitor_rows(rows: DataFrame) -> DataFrame:
                                  visitor_slot("user_id").alias("slot"), "user_id", "seq", "epoch_s")
 
 
-def running_word_count_stream(lines: DataFrame) -> DataFrame:
-    occ = lines.select("seq", F.posexplode(split_words("line")).alias("_p", "word")) \
-        .select("seq", (F.col("_p") + 1).cast("int").alias("pos"), "word")
-    return occ.groupBy("word").transformWithStateInPandas(
-        stateful.RunningCountProcessor(), "seq bigint, pos int, word string, n bigint", "Append", "None")
-
-
 # --- runners ---------------------------------------------------------------------
 
 def _windowed_run(spark, run, data_fn, table, ts, build, transform=None, delay=DEFAULT_DELAY,
@@ -291,22 +260,43 @@ def _tws_run(spark, run, table, build, out_schema, source_dir, delay, close, max
 _ALERT_OUT = "user_id bigint, first_ts timestamp, first_seq bigint, second_ts timestamp, second_seq bigint"
 
 
-def stream_login_fail_repeats(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+def _settled_run(spark, source_dir, table, settled: Settled, run, delay, close, max_files):
+    def process() -> None:
+        rows = with_control(spark, read_table_stream(spark, source_dir, table, max_files), run)
+        (rows.writeStream.foreachBatch(settled.writer(spark, run, delay)).option("checkpointLocation", run.checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    process()
+    if close:
+        close_input(spark, run, schema_of(table), {"epoch_s": END_OF_INPUT_EPOCH_S})
+        process()
+
+
+def stream_login_fail_repeats(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, gap_s=2):
+    """Failed logins at most ``gap_s`` seconds after the user's previous failure."""
     run = run or StreamRun.fresh(spark, "login_fail_repeats")
-    return _tws_run(spark, run, "logins", login_fail_repeats_stream, _ALERT_OUT, source_dir, delay, close, max_files)
+    settled = Settled(lambda rows: login_fail_repeats(rows, gap_s), "second_ts",
+                      "user_id bigint, event_type string, epoch_s bigint, seq bigint", back_s=gap_s)
+    _settled_run(spark, source_dir, "logins", settled, run, delay, close, max_files)
+    return read_output(spark, run.output, _ALERT_OUT)
 
 
-def stream_login_fail_consecutive(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+def stream_login_fail_consecutive(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, gap_s=2):
+    """Adjacent failed logins of a user less than ``gap_s`` seconds apart."""
     run = run or StreamRun.fresh(spark, "login_fail_consecutive")
-    return _tws_run(spark, run, "logins", login_fail_consecutive_stream, _ALERT_OUT, source_dir, delay, close,
-                    max_files)
+    settled = Settled(lambda rows: login_fail_consecutive(rows, gap_s), "second_ts",
+                      "user_id bigint, event_type string, epoch_s bigint, seq bigint", back_s=gap_s)
+    _settled_run(spark, source_dir, "logins", settled, run, delay, close, max_files)
+    return read_output(spark, run.output, _ALERT_OUT)
 
 
-def stream_order_pay_latency(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+def stream_order_pay_latency(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, within_s=900):
+    """Orders whose first payment comes less than ``within_s`` seconds after their creation."""
     run = run or StreamRun.fresh(spark, "order_pay_latency")
-    return _tws_run(spark, run, "order_events", order_pay_latency_stream,
-                    "order_id bigint, created_ts timestamp, paid_ts timestamp, seconds bigint",
-                    source_dir, delay, close, max_files)
+    settled = Settled(lambda rows: order_pay_latency(rows, within_s), "created_ts",
+                      "order_id bigint, event_type string, epoch_s bigint, seq bigint", ahead_s=within_s)
+    _settled_run(spark, source_dir, "order_events", settled, run, delay, close, max_files)
+    return read_output(spark, run.output, "order_id bigint, created_ts timestamp, paid_ts timestamp, seconds bigint")
 
 
 def stream_order_timeouts(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
@@ -365,14 +355,20 @@ def stream_reconcile_payments(spark, source_dir, run=None, delay=DEFAULT_DELAY,
 
 
 def stream_running_word_count(spark, source_dir, run=None, max_files=None, **_):
-    require_rocksdb(spark)
+    """For each word of each line, how often the word has come up so far."""
     run = run or StreamRun.fresh(spark, "running_word_count")
-
-    def starts():
-        lines = read_table_stream(spark, source_dir, "text_lines", max_files)
-        return [start_appending(running_word_count_stream(lines), run.output, run.checkpoint)]
-
-    run_available(starts)
+    totals = CarriedTable(spark, run, "totals", "word string, n bigint")
+
+    def step(lines: DataFrame, batch_id: int):
+        before = totals.before(batch_id)
+        found = running_word_count(lines)
+        counted = found.join(before.withColumnRenamed("n", "_before"), "word", "left").select(
+            "seq", "pos", "word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n"))
+        words = found.groupBy("word").agg(F.max("n").alias("n")).unionByName(before)
+        return [(run.output, counted)], [(totals, words.groupBy("word").agg(F.sum("n").alias("n")))]
+
+    (read_table_stream(spark, source_dir, "text_lines", max_files).writeStream.foreachBatch(BatchOutputs(step))
+     .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start().awaitTermination())
     return read_output(spark, run.output, "seq bigint, pos int, word string, n bigint")
 
 

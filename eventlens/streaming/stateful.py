@@ -141,106 +141,6 @@ class OrderedProcessor(StatefulProcessor):
         pass
 
 
-class FailRepeatsProcessor(OrderedProcessor):
-    """A user's failure at most ``gap`` seconds after the previous failure."""
-
-    buffer_ddl = "epoch_s bigint, seq bigint"
-    output_columns = ("user_id", "first_epoch", "first_seq", "second_epoch", "second_seq")
-
-    def __init__(self, gap_s: int = 2) -> None:
-        super().__init__()
-        self.gap_s = gap_s
-
-    def on_row(self, key, row, state):
-        out = []
-        last = state.get("last")
-        if last is not None and row["epoch_s"] - last[0] <= self.gap_s:
-            out.append((key[0], last[0], last[1], row["epoch_s"], row["seq"]))
-        state["last"] = [row["epoch_s"], row["seq"]]
-        return out
-
-    def on_watermark(self, key, state, wm):
-        last = state.get("last")
-        if last is not None and wm > (last[0] + self.gap_s) * 1000:
-            state.pop("last")
-        return []
-
-    def wake_at(self, state):
-        last = state.get("last")
-        return None if last is None else (last[0] + self.gap_s) * 1000 + 1
-
-    def is_idle(self, state):
-        return "last" not in state
-
-
-class FailConsecutiveProcessor(OrderedProcessor):
-    """Two adjacent rows of a user, both failures, less than ``gap`` seconds apart."""
-
-    buffer_ddl = "epoch_s bigint, seq bigint, event_type string"
-    output_columns = FailRepeatsProcessor.output_columns
-
-    def __init__(self, gap_s: int = 2) -> None:
-        super().__init__()
-        self.gap_s = gap_s
-
-    def on_row(self, key, row, state):
-        out = []
-        last = state.get("last")
-        if (row["event_type"] == "fail" and last is not None and last[0] == "fail"
-                and row["epoch_s"] - last[1] < self.gap_s):
-            out.append((key[0], last[1], last[2], row["epoch_s"], row["seq"]))
-        state["last"] = [row["event_type"], row["epoch_s"], row["seq"]]
-        return out
-
-    def on_watermark(self, key, state, wm):
-        last = state.get("last")
-        if last is not None and wm >= (last[1] + self.gap_s) * 1000:
-            state.pop("last")
-        return []
-
-    def wake_at(self, state):
-        last = state.get("last")
-        return None if last is None else (last[1] + self.gap_s) * 1000
-
-    def is_idle(self, state):
-        return "last" not in state
-
-
-class PayLatencyProcessor(OrderedProcessor):
-    """Creates matched to the order's first later pay, if under ``within`` seconds."""
-
-    buffer_ddl = "epoch_s bigint, seq bigint, event_type string"
-    output_columns = ("order_id", "created_epoch", "paid_epoch", "seconds")
-
-    def __init__(self, within_s: int = 900) -> None:
-        super().__init__()
-        self.within_s = within_s
-
-    def on_row(self, key, row, state):
-        out = []
-        pending = state.setdefault("pending", [])
-        if row["event_type"] == "create":
-            pending.append(row["epoch_s"])
-        elif row["event_type"] == "pay":
-            for c in pending:
-                if row["epoch_s"] - c < self.within_s:
-                    out.append((key[0], c, row["epoch_s"], row["epoch_s"] - c))
-            state["pending"] = []
-        return out
-
-    def on_watermark(self, key, state, wm):
-        # A pay can still match a create only while it could be under `within` seconds later.
-        state["pending"] = [c for c in state.get("pending", []) if wm < (c + self.within_s - 1) * 1000]
-        return []
-
-    def wake_at(self, state):
-        pending = state.get("pending") or []
-        return None if not pending else (min(pending) + self.within_s - 1) * 1000
-
-    def is_idle(self, state):
-        return not state.get("pending")
-
-
 class OrderStatusProcessor(OrderedProcessor):
     """One status per order: paid, timeout (by event-time timer) or pay_without_create.
 
@@ -316,7 +216,11 @@ class RiseAlertProcessor(OrderedProcessor):
 
 
 class ReconcileProcessor(OrderedProcessor):
-    """Payments and receipts of one transaction id, matched within a tolerance."""
+    """Payments and receipts of one transaction id, matched within a tolerance.
+
+    The state goes once the watermark is past the last row by the tolerance, so
+    that repeated reports of a decided transaction are still recognised.
+    """
 
     buffer_ddl = "epoch_s bigint, seq bigint, side string, order_id bigint, pay_channel string"
     output_columns = ("tx_id", "status", "order_id", "pay_channel")
@@ -326,6 +230,7 @@ class ReconcileProcessor(OrderedProcessor):
         self.tol = tolerance_s
 
     def on_row(self, key, row, state):
+        state["last"] = max(row["epoch_s"], state.get("last", row["epoch_s"]))
         if state.get("matched"):
             return []
         if row["side"] == "pay":
@@ -341,7 +246,11 @@ class ReconcileProcessor(OrderedProcessor):
             return [(key[0], "matched", first_pay[2], first_rec[1])]
         return []
 
+    def is_idle(self, state):
+        return state.get("over", False)
+
     def on_watermark(self, key, state, wm):
+        state["over"] = "last" in state and wm >= (state["last"] + self.tol) * 1000
         if state.get("matched"):
             return []
         out = []
@@ -357,36 +266,11 @@ class ReconcileProcessor(OrderedProcessor):
         return out
 
     def wake_at(self, state):
+        times = [(state["last"] + self.tol) * 1000] if "last" in state and not state.get("over") else []
         if state.get("matched"):
-            return None
-        times = []
+            return min(times, default=None)
         if state.get("pays") and not state.get("pay_only"):
             times.append((max(p[0] for p in state["pays"]) + self.tol) * 1000)
         if state.get("recs") and not state.get("receipt_only"):
             times.append((max(r[0] for r in state["recs"]) + self.tol) * 1000)
         return min(times) if times else None
-
-
-class RunningCountProcessor(StatefulProcessor):
-    """Per word: number each occurrence in (seq, pos) order, continuing a stored count."""
-
-    output_columns = ("seq", "pos", "word", "n")
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "pos"])
-        start = self.count.get()[0] if self.count.exists() else 0
-        n = len(batch)
-        self.count.update((start + n,))
-        out = pd.DataFrame({"seq": batch["seq"].astype("int64").values, "pos": batch["pos"].astype("int32").values,
-                            "word": key[0], "n": range(start + 1, start + n + 1)})
-        out["n"] = out["n"].astype("int64")
-        return iter([out])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        return iter([])
-
-    def close(self) -> None:
-        pass

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import sensors
+from eventlens.plans import logins, orders, sensors, words
 from eventlens.sources.tables import read_table
 from eventlens.storage import list_dirs
-from eventlens.streaming import readings
+from eventlens.streaming import jobs, readings
+from eventlens.streaming.carried import CarriedTable
 from eventlens.streaming.runner import StreamRun
 from tests.oracle import norm
 
@@ -110,3 +111,22 @@ def test_late_readings_revise_windows_or_are_set_aside(spark, tmp_path, cuts):
     final = sensors.window_revisions(read_table(spark, str(tmp_path), "sensor_feed"))
     assert {(r.id, r.window_end, r.emissions) for r in final.collect()} == {
         (r.id, r.window_end, r.n) for r in got.groupBy("id", "window_end").agg({"emission": "max"}).toDF("id", "window_end", "n").collect()}
+
+
+@pytest.mark.parametrize("stream, job, table", [
+    (jobs.stream_login_fail_repeats, logins.login_fail_repeats, "logins"),
+    (jobs.stream_login_fail_consecutive, logins.login_fail_consecutive, "logins"),
+    (jobs.stream_order_pay_latency, orders.order_pay_latency, "order_events"),
+    (jobs.stream_running_word_count, words.running_word_count, "text_lines")])
+def test_ordered_jobs_settle_batch_by_batch(spark, tmp_path, sf0001, stream, job, table):
+    rows = pq.read_table(os.path.join(sf0001, f"{table}.parquet")).sort_by("seq")
+    n, close = rows.num_rows, {"close": True} if table != "text_lines" else {}
+    got, run = _run_in_parts(spark, stream, str(tmp_path), table, rows, [n // 5, n // 2, n // 2 + 1, n - 5], "settle", **close)
+    want = _rows(job(read_table(spark, str(tmp_path), table)))
+    assert _rows(got) == want and want
+    if close:
+        batches = {d for d in list_dirs(spark, run.output) if spark.read.parquet(f"{run.output}/{d}").count()}
+        assert len(batches) > 1  # results do not wait for the end of the input
+        last = max(int(d.removeprefix("batch_id=")) for d in list_dirs(spark, run.output))
+        left = CarriedTable(spark, run, "waiting", "epoch_s bigint").before(last + 1)
+        assert left.isEmpty()  # nothing waits after the end of the input
