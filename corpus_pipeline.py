@@ -17,10 +17,12 @@ from eventlens.storage import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject; columns named like the rules' figures stay as they are."""
     ship_package(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return quality.judge_quality(docs, labels).where(F.col("kept")).select(*docs.columns)
+    own = {name: f"__own_{name}" for name in docs.columns if name in quality.FIGURES}
+    judged = quality.judge_quality(docs.withColumnsRenamed(own), labels).where(F.col("kept"))
+    return judged.select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
