@@ -113,8 +113,20 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = anchor[-1], owner[-1], shared[-1], shared[-1]
 
 
+def _copies(strings: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """0 for a string that a smaller owner has too, else 1, or 2 if others have it."""
+    role, first = np.zeros(len(strings), np.int8), {}
+    for i in np.argsort(owners, kind="stable").tolist():
+        at = first.setdefault(strings[i], i)
+        role[at] += at == i or role[at] == 1
+    return role
+
+
 def _cut_stretches(length: int):
-    """The stretches of ``(id, variant, text, anchors)`` whose anchor is among the text's ``anchors``."""
+    """The stretches of ``(id, variant, text, anchors)`` whose anchor is among the text's ``anchors``.
+
+    ``role`` tells copies within a slice apart (see ``_copies``), so that only one of them has to be compared.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, variants, anchors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
@@ -132,10 +144,11 @@ def _cut_stretches(length: int):
                 of = np.searchsorted(starts, at, "right") - 1
                 offset = np.array([o for _, o, _ in part])[of] + at - starts[of]
                 strings = [whole[a:b] for a, b in zip(at.tolist(), (at + count + length - 1).tolist())]
+                owner = ids[rows[of]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rows[of]]), pa.array(variants[rows[of]]), pa.array(offset),
-                     pa.array(np.repeat(anchor, times)), pa.array(strings, pa.binary())],
-                    ["id", "variant", "at", "anchor", "stretch"])
+                    [pa.array(owner), pa.array(variants[rows[of]]), pa.array(offset),
+                     pa.array(np.repeat(anchor, times)), pa.array(_copies(strings, owner)), pa.array(strings, pa.binary())],
+                    ["id", "variant", "at", "anchor", "role", "stretch"])
     return cut
 
 
@@ -277,20 +290,25 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     stretches = materialize(
         stored.join(firsts, "id").where(variant > 0).join(shared, "id").select(
             "id", variant.alias("variant"), "text", "anchors")
-        .mapInArrow(_cut_stretches(length), "id long, variant long, at long, anchor long, stretch binary"),
+        .mapInArrow(_cut_stretches(length), "id long, variant long, at long, anchor long, role tinyint, stretch binary"),
         "stretches", compression="zstd")
 
     keys = {"key": F.xxhash64("stretch"), "key2": F.xxhash64(F.lit(1), "stretch")}
-    distinct = materialize(stretches.groupBy("anchor", "stretch").agg(
-        F.min("id").alias("first"), (F.count("*") > 1).alias("copied")), "distinct-stretches",
-        compression="zstd").withColumns(keys)
-    large = materialize(distinct.groupBy("anchor").agg(F.sum(F.octet_length("stretch") + 1).alias("size"))
+    compared = stretches.where("role > 0").select("anchor", "stretch", "id", "role")
+    large = materialize(compared.groupBy("anchor").agg(F.sum(F.octet_length("stretch") + 1).alias("size"))
                         .where(F.col("size") > BLOCK_BYTES).select("anchor"), "large-anchors")
-    owners = (distinct.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "stretch").agg(
+            F.min("id").alias("first"), ((F.count("*") > 1) | (F.max("role") > 1)).alias("copied")).withColumns(keys)
+
+    # Dealt out by anchor, equal stretches meet as well: the text is shuffled once for both.
+    owners = (distinct(compared.join(large, "anchor", "left_anti").repartition("anchor")).sortWithinPartitions("anchor")
+              .select("anchor", "stretch", "first", "copied", "key", "key2")
               .mapInArrow(_sort_stretches(length), "key long, key2 long, start long, end long, owner long")
-              .unionByName(_owners_of_large(distinct.join(large, "anchor", "left_semi"), length)))
+              .unionByName(_owners_of_large(distinct(compared.join(large, "anchor", "left_semi")), length)))
     # Spans, too, are brought to the buckets.
-    spans = (stretches.withColumns(keys).drop("anchor", "stretch").join(owners, ["key", "key2"]).where("owner < id")
+    spans = (stretches.withColumns(keys).select("id", "variant", "at", *keys).join(owners, ["key", "key2"]).where("owner < id")
              .repartition(buckets, "id").groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
                  (F.col("at") + F.col("start")).alias("start"),
                  (F.col("at") + F.col("end") + (length - 1)).alias("end"), "variant"))).alias("spans")))
