@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_to, seconds_ts, utc_day
-from eventlens.operators.ordered import time_bucket, with_next_match
+from eventlens.operators.ordered import time_bucket, with_next_match, with_running
 from eventlens.sources.tables import read_table
 
 PAY_WINDOW_S = 900          # a payment counts if it comes less than 15 minutes after creation
@@ -44,12 +44,12 @@ def order_pay_latency(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s:
                        (F.col("next_pay.epoch_s") - F.col("epoch_s")).alias("seconds"))
 
 
-def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
-    """Per order: ``order_id, status, day``.
+def judge_orders(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
+    """Per order: ``order_id, status, epoch_s``.
 
     ``paid`` if the first pay after the first create is under ``within_s``
     seconds later, ``timeout`` if the order has a create but no such pay,
-    ``pay_without_create`` if it has pays only. ``day`` is the UTC date of the
+    ``pay_without_create`` if it has pays only. ``epoch_s`` is the time of the
     first create, or of the first pay without one.
     """
     n = with_next_pay(orders, bucket_s)
@@ -59,11 +59,15 @@ def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int
     paid = F.col("fc.next_pay").isNotNull() & (F.col("fc.next_pay.epoch_s") - F.col("fc.epoch_s") < F.lit(within_s))
     status = (F.when(F.col("fc").isNotNull(), F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")))
               .when(F.col("fp").isNotNull(), F.lit("pay_without_create")))
-    return per_order.select("order_id", status.alias("status"),
-                            utc_day(F.coalesce(F.col("fc.epoch_s"), F.col("fp.epoch_s"))).alias("day")
+    return per_order.select("order_id", status.alias("status"), F.coalesce("fc.epoch_s", "fp.epoch_s").alias("epoch_s")
                             ).where(F.col("status").isNotNull())
 
 
+def order_states(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
+    """The status of each order with the UTC ``day`` of its first create, or of its first pay without one."""
+    return judge_orders(orders, within_s, bucket_s).select("order_id", "status", utc_day(F.col("epoch_s")).alias("day"))
+
+
 def order_timeouts(orders: DataFrame, within_s: int = PAY_WINDOW_S, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
     """Status of every order with a create or a pay: paid, timeout or pay_without_create."""
     return order_states(orders, within_s, bucket_s).select("order_id", "status")
@@ -98,6 +102,39 @@ def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
                     F.col("receipt.pay_channel").alias("pay_channel"), status.alias("status"))
 
 
+def judge_transactions(reports: DataFrame, tolerance_s: int, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
+    """Match payments and receipts of a transaction that are at most ``tolerance_s`` seconds apart.
+
+    ``reports`` holds both as ``tx_id, side, epoch_s, seq, order_id, pay_channel``
+    with side ``pay`` or ``receipt``. Returns ``tx_id, status, order_id,
+    pay_channel, last_s``: one row if any two match, else one for each side there
+    is. ``last_s`` is the time of the latest report behind the row. Each report is
+    held against the latest of the other side before it, so no pairs are formed.
+    """
+    pay, receipt = _is("side", "pay"), _is("side", "receipt")
+    scanned = with_running(reports, ["tx_id"], ["epoch_s"], time_bucket("epoch_s", bucket_s),
+                           [("last_pay", "max", F.when(pay, F.col("epoch_s"))),
+                            ("last_receipt", "max", F.when(receipt, F.col("epoch_s")))])
+    apart = F.col("epoch_s") - F.when(pay, F.col("last_receipt")).otherwise(F.col("last_pay"))
+    tx = scanned.groupBy("tx_id").agg(
+        F.min(apart).alias("apart"),
+        F.min(F.when(pay, F.struct("epoch_s", "seq", "order_id"))).alias("pay"),
+        F.min(F.when(receipt, F.struct("epoch_s", "pay_channel"))).alias("receipt"),
+        F.max(F.when(pay, F.col("epoch_s"))).alias("pay_s"), F.max(F.when(receipt, F.col("epoch_s"))).alias("receipt_s"))
+    no_order, no_channel = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+
+    def row(status: str, order_id, pay_channel, last_s):
+        return F.struct(F.lit(status).alias("status"), order_id.alias("order_id"), pay_channel.alias("pay_channel"),
+                        last_s.alias("last_s"))
+
+    matched = row("matched", F.col("pay.order_id"), F.col("receipt.pay_channel"), F.greatest("pay_s", "receipt_s"))
+    single = F.array(F.when(F.col("pay").isNotNull(), row("pay_only", F.col("pay.order_id"), no_channel, F.col("pay_s"))),
+                     F.when(F.col("receipt").isNotNull(),
+                            row("receipt_only", no_order, F.col("receipt.pay_channel"), F.col("receipt_s"))))
+    rows = F.when(F.col("apart") <= tolerance_s, F.array(matched)).otherwise(F.array_compact(single))
+    return tx.select("tx_id", F.explode(rows).alias("row")).select("tx_id", "row.*")
+
+
 def hourly_pay_channel_totals(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct receipts per hour and channel, and how many match a shop payment."""
     paid = payments_by_tx(orders).select("tx_id", F.lit(1).alias("_paid"))

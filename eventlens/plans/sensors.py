@@ -102,24 +102,32 @@ def fold_numbered(d: DataFrame, slide: int) -> DataFrame:
         "id", "seq", F.size(levels).cast("int").alias("n_rows"), total.alias("sum_level"))
 
 
-def sensor_rise_alerts(readings: DataFrame, duration_s: int = 5, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
-    """One alert per run of strictly rising readings that lasts ``duration_s``.
+def rising_runs(readings: DataFrame, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
+    """Runs of strictly rising levels: ``id`` with the ``start`` and ``last`` reading (``epoch_s, seq, level``).
 
     A run starts at a sensor's first reading and at every reading not strictly
-    above the previous one; it alerts if it holds a reading at or after its
-    start plus ``duration_s``. Null levels are skipped.
+    above the previous one. Null levels are skipped.
     """
     order = ["epoch_s", "seq"]
     bucket = time_bucket("epoch_s", bucket_s)
     r = readings.where(F.col("level").isNotNull()).select("id", "epoch_s", "seq", "level")
     p = with_previous_row(r, ["id"], order, ["level"], bucket)
-    starts = p.withColumn("_start", F.when(F.col("prev").isNull() | ~(F.col("level") > F.col("prev.level")),
-                                           F.struct("epoch_s", "seq")))
-    runs = with_running(starts, ["id"], order, bucket, [("_run", "max", "_start")])
-    per_run = runs.groupBy("id", F.col("_run.epoch_s").alias("start")).agg(F.max("epoch_s").alias("last"))
-    hits = per_run.where(F.col("last") >= F.col("start") + F.lit(duration_s))
-    return hits.select("id", seconds_ts("start").alias("run_start"),
-                       seconds_ts(F.col("start") + F.lit(duration_s)).alias("alert_ts"))
+    reading = F.struct("epoch_s", "seq", "level")
+    starts = p.withColumn("_start", F.when(F.col("prev").isNull() | ~(F.col("level") > F.col("prev.level")), reading))
+    runs = with_running(starts, ["id"], order, bucket, [("start", "max", "_start")])
+    return runs.groupBy("id", "start").agg(F.max(reading).alias("last"))
+
+
+def alerts_of_runs(runs: DataFrame, duration_s: int) -> DataFrame:
+    """An alert for each run that holds a reading ``duration_s`` seconds after its start or later."""
+    alert_s = F.col("start.epoch_s") + F.lit(duration_s)
+    return runs.where(F.col("last.epoch_s") >= alert_s).select(
+        "id", seconds_ts("start.epoch_s").alias("run_start"), seconds_ts(alert_s).alias("alert_ts"))
+
+
+def sensor_rise_alerts(readings: DataFrame, duration_s: int = 5, bucket_s: int = SCAN_BUCKET_S) -> DataFrame:
+    """One alert per run of strictly rising readings that lasts ``duration_s`` (see :func:`rising_runs`)."""
+    return alerts_of_runs(rising_runs(readings, bucket_s), duration_s)
 
 
 # Late-data parameters of the sensor jobs: 5 s windows, 3 s disorder, 2 s lateness.

@@ -1 +1 @@
-"""Structured Streaming forms of the jobs, their runner and stateful processors."""
+"""Structured Streaming forms of the jobs, their runner and the tables they keep."""

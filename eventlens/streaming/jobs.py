@@ -16,8 +16,8 @@ ad clicks); windows are built per micro-batch once the watermark closes them
 windows per row. Rankings are taken per micro-batch from the windows closed in that
 batch (a window's rows are always emitted together). Order-sensitive jobs run
 their batch form over rows that are complete (:mod:`eventlens.streaming.settled`);
-where a decision may wait without limit, they use the processors of
-:mod:`eventlens.streaming.stateful`.
+where each order, transaction or rise is decided once, the undecided rows wait
+(:mod:`eventlens.streaming.decisions`).
 """
 
 from __future__ import annotations
@@ -35,13 +35,13 @@ from eventlens.plans.shop import SHOP_BEHAVIORS
 from eventlens.plans.words import running_word_count
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table_stream, schema_of
-from eventlens.streaming import stateful
 from eventlens.streaming.carried import BatchOutputs, CarriedTable
+from eventlens.streaming.decisions import order_status_writer, reconciliation_writer, rise_alert_writer
 from eventlens.streaming.panes import PaneWindowWriter, pane_counts
 from eventlens.streaming.sightings import FirstSightingWriter, delay_seconds
 from eventlens.streaming.settled import Settled
 from eventlens.streaming.runner import (DEFAULT_DELAY, END_OF_INPUT_EPOCH_S, FLUSH_EPOCH_S, StreamRun, close_input, drop_end,
-                                        keep, read_output, require_rocksdb, run_available, start_appending,
+                                        keep, read_output, run_available, start_appending,
                                         with_control)
 
 # Access-log lines whose times are the end-of-input moment and the flush moment.
@@ -108,32 +108,6 @@ def channel_stats_stream(rows: DataFrame) -> DataFrame:
                       "channel", "behavior", "n")
 
 
-# --- order-sensitive jobs -------------------------------------------------------
-
-def order_timeouts_stream(rows: DataFrame, within_s: int = 900) -> DataFrame:
-    r = drop_end(rows).select("order_id", "epoch_s", "seq", "event_type", "ts")
-    return r.groupBy("order_id").transformWithStateInPandas(
-        stateful.OrderStatusProcessor(within_s), "order_id bigint, status string", "Append", "EventTime")
-
-
-def sensor_rise_alerts_stream(rows: DataFrame, duration_s: int = 5) -> DataFrame:
-    r = drop_end(keep(rows, F.col("level").isNotNull())).select("id", "epoch_s", "seq", "level", "ts")
-    out = r.groupBy("id").transformWithStateInPandas(
-        stateful.RiseAlertProcessor(duration_s), "id string, run_start bigint, alert_epoch bigint",
-        "Append", "EventTime")
-    return out.select("id", _seconds("run_start").alias("run_start"), _seconds("alert_epoch").alias("alert_ts"))
-
-
-def reconcile_stream(rows: DataFrame, tolerance_s: int = 300) -> DataFrame:
-    """``rows``: payments and receipts as ``tx_id, side, epoch_s, seq, order_id, pay_channel, ts``."""
-    # Null-able integers travel as strings: pandas would turn them into floats.
-    r = drop_end(rows).select("tx_id", "epoch_s", F.col("seq").cast("string").alias("seq"), "side",
-                              F.col("order_id").cast("string").alias("order_id"), "pay_channel", "ts")
-    return r.groupBy("tx_id").transformWithStateInPandas(
-        stateful.ReconcileProcessor(tolerance_s), "tx_id string, status string, order_id bigint, pay_channel string",
-        "Append", "EventTime")
-
-
 def new_visitor_rows(rows: DataFrame) -> DataFrame:
     """Hour, visitor slot, user, arrival number and event time of each input row."""
     return drop_end(rows).select(floor_to(F.col("epoch_s"), 3600).alias("hs"),
@@ -250,20 +224,14 @@ def stream_hot_urls(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True
     return read_output(spark, run.output, "window_end timestamp, rank int, url string, n bigint")
 
 
-def _tws_run(spark, run, table, build, out_schema, source_dir, delay, close, max_files):
-    require_rocksdb(spark)
-    _windowed_run(spark, run, lambda: read_table_stream(spark, source_dir, table, max_files), table, _seconds(),
-                  build, delay=delay, close=close)
-    return read_output(spark, run.output, out_schema)
-
-
 _ALERT_OUT = "user_id bigint, first_ts timestamp, first_seq bigint, second_ts timestamp, second_seq bigint"
 
 
-def _settled_run(spark, source_dir, table, settled: Settled, run, delay, close, max_files):
+def _foreach_run(spark, source_dir, table, writer, run, close, max_files):
+    """Hand each micro-batch of a table to ``writer``, which keeps what it needs of it."""
     def process() -> None:
         rows = with_control(spark, read_table_stream(spark, source_dir, table, max_files), run)
-        (rows.writeStream.foreachBatch(settled.writer(spark, run, delay)).option("checkpointLocation", run.checkpoint)
+        (rows.writeStream.foreachBatch(writer).option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
 
     process()
@@ -272,6 +240,10 @@ def _settled_run(spark, source_dir, table, settled: Settled, run, delay, close,
         process()
 
 
+def _settled_run(spark, source_dir, table, settled: Settled, run, delay, close, max_files):
+    _foreach_run(spark, source_dir, table, settled.writer(spark, run, delay), run, close, max_files)
+
+
 def stream_login_fail_repeats(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, gap_s=2):
     """Failed logins at most ``gap_s`` seconds after the user's previous failure."""
     run = run or StreamRun.fresh(spark, "login_fail_repeats")
@@ -299,16 +271,18 @@ def stream_order_pay_latency(spark, source_dir, run=None, delay=DEFAULT_DELAY, c
     return read_output(spark, run.output, "order_id bigint, created_ts timestamp, paid_ts timestamp, seconds bigint")
 
 
-def stream_order_timeouts(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+def stream_order_timeouts(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, within_s=900):
+    """Each order's status, as soon as it is final: paid, timeout or pay_without_create."""
     run = run or StreamRun.fresh(spark, "order_timeouts")
-    return _tws_run(spark, run, "order_events", order_timeouts_stream, "order_id bigint, status string",
-                    source_dir, delay, close, max_files)
+    _foreach_run(spark, source_dir, "order_events", order_status_writer(spark, run, delay, within_s), run, close, max_files)
+    return read_output(spark, run.output, "order_id bigint, status string")
 
 
-def stream_sensor_rise_alerts(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None):
+def stream_sensor_rise_alerts(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None, duration_s=5):
+    """An alert for each run of rising levels that lasts ``duration_s`` seconds."""
     run = run or StreamRun.fresh(spark, "sensor_rise_alerts")
-    return _tws_run(spark, run, "sensor_readings", sensor_rise_alerts_stream,
-                    "id string, run_start timestamp, alert_ts timestamp", source_dir, delay, close, max_files)
+    _foreach_run(spark, source_dir, "sensor_readings", rise_alert_writer(spark, run, delay, duration_s), run, close, max_files)
+    return read_output(spark, run.output, "id string, run_start timestamp, alert_ts timestamp")
 
 
 def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None,
@@ -333,24 +307,24 @@ def stream_new_visitors(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=
 def stream_reconcile_payments(spark, source_dir, run=None, delay=DEFAULT_DELAY, close=True, max_files=None,
                               tolerance_s: int = 300):
     """Payments (order_events) and receipts matched by tx_id within ``tolerance_s`` seconds."""
-    require_rocksdb(spark)
     run = run or StreamRun.fresh(spark, "reconcile_payments")
+    writer = reconciliation_writer(spark, run, delay, tolerance_s)
 
     def starts():
         orders = with_control(spark, read_table_stream(spark, source_dir, "order_events", max_files), run)
-        orders = orders.withColumn("ts", _seconds())
-        pays = keep(orders, (F.col("event_type") == F.lit("pay")) & F.col("tx_id").isNotNull()
-                    & (F.col("tx_id") != F.lit(""))).select(
-            "tx_id", F.lit("pay").alias("side"), "epoch_s", "seq", "order_id",
-            F.lit(None).cast("string").alias("pay_channel"), "ts")
+        is_end = F.col("epoch_s") == F.lit(END_OF_INPUT_EPOCH_S)
+        # The end of the input is the end of both sides.
+        sides = F.when(is_end, F.array(F.lit("pay"), F.lit("receipt"))).otherwise(F.array(F.lit("pay")))
+        pays = orders.where(is_end | ((F.col("event_type") == "pay") & (F.col("tx_id") != ""))).select(
+            "tx_id", F.explode(sides).alias("side"), "epoch_s", "seq", "order_id",
+            F.lit(None).cast("string").alias("pay_channel"))
         receipts = read_table_stream(spark, source_dir, "receipts", max_files).select(
             "tx_id", F.lit("receipt").alias("side"), "epoch_s", F.lit(None).cast("bigint").alias("seq"),
-            F.lit(None).cast("bigint").alias("order_id"), "pay_channel", _seconds().alias("ts"))
-        rows = pays.unionByName(receipts).withWatermark("ts", delay)
-        return [start_appending(reconcile_stream(rows, tolerance_s), run.output, run.checkpoint)]
+            F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+        return [pays.unionByName(receipts).writeStream.foreachBatch(writer)
+                .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()]
 
-    _close_and_finish(spark, run, schema_of("order_events"), {"epoch_s": END_OF_INPUT_EPOCH_S, "event_type": "pay",
-                                                              "tx_id": "-"}, starts, close)
+    _close_and_finish(spark, run, schema_of("order_events"), {"epoch_s": END_OF_INPUT_EPOCH_S}, starts, close)
     return read_output(spark, run.output, "tx_id string, status string, order_id bigint, pay_channel string")
 
 

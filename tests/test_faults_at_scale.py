@@ -52,8 +52,3 @@ def test_stream_on_a_uri_equals_the_batch_job(spark, sf0001):
     got = jobs.stream_page_views(spark, sf0001, run=run)
     expected = shop.page_views_job(spark, sf0001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) != []
-
-
-def test_state_reads_large_integers_exactly():
-    from eventlens.streaming.stateful import _native
-    assert _native("9007199254740993", "bigint") == 9007199254740993
