@@ -59,14 +59,20 @@ class BatchOutputs:
     def __init__(self, step: Callable[[DataFrame, int], tuple[list[tuple[str, DataFrame]],
                                                               list[tuple[CarriedTable, DataFrame]]]]):
         self.step = step
+        self.held: list[DataFrame] = []
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that ``step`` uses more than once until the micro-batch is written."""
+        self.held.append(rows.persist())
+        return self.held[-1]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        held = batch.persist()
         try:
-            outputs, carried = self.step(held, batch_id)
+            outputs, carried = self.step(self.hold(batch), batch_id)
             for folder, rows in outputs:
                 rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
             for table, rows in carried:
                 table.replace(rows, batch_id)
         finally:
-            held.unpersist()
+            while self.held:
+                self.held.pop().unpersist()

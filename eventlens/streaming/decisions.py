@@ -7,6 +7,8 @@ for ``REMEMBER_S``, so that later rows of the same order do not decide it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +49,20 @@ class Decided:
         return same
 
 
-def _decide(backlog: Backlog, decided: Decided, run: StreamRun, judge, remember_s: int) -> BatchOutputs:
-    """``judge(rows, watermark)`` returns the decisions that are final and the ids they settle."""
+def _decide(backlog: Backlog, decided: Decided, run: StreamRun, judge: Callable[[DataFrame, int], DataFrame],
+            columns: list[str], settles: Column, remember_s: int) -> BatchOutputs:
+    """Write what ``judge(rows, watermark)`` finds final; each of its rows settles the ids in the array ``settles``."""
 
     def step(batch: DataFrame, batch_id: int):
         now, before = backlog.take(batch, batch_id), decided.table.before(batch_id)
-        found, settled = judge(decided.without(now.complete, before), now.watermark)
+        final = outputs.hold(judge(decided.without(now.complete, before), now.watermark))
+        settled = final.select(F.explode(settles).alias("id")).select("id.*")
         memory = decided.remember(before, settled, now.rows, now.watermark - remember_s)
-        open_rows = decided.without(now.rows, before.select(*decided.ids).unionByName(settled.select(*decided.ids)))
-        return [(run.output, found)], [*backlog.leave(now, open_rows), (decided.table, memory)]
+        open_rows = decided.without(now.rows, before.select(*decided.ids).unionByName(settled))
+        return [(run.output, final.select(*columns))], [*backlog.leave(now, open_rows), (decided.table, memory)]
 
-    return BatchOutputs(step)
+    outputs = BatchOutputs(step)
+    return outputs
 
 
 def order_status_writer(spark: SparkSession, run: StreamRun, delay: str, within_s: int,
@@ -69,11 +74,11 @@ def order_status_writer(spark: SparkSession, run: StreamRun, delay: str, within_
     """
     backlog = Backlog(spark, run, "order_id bigint, event_type string, epoch_s bigint, seq bigint", delay)
 
-    def judge(rows: DataFrame, watermark: int):
-        final = judge_orders(rows, within_s).where((F.col("status") == "paid") | (F.col("epoch_s") + within_s <= watermark))
-        return final.select("order_id", "status"), final
+    def judge(rows: DataFrame, watermark: int) -> DataFrame:
+        return judge_orders(rows, within_s).where((F.col("status") == "paid") | (F.col("epoch_s") + within_s <= watermark))
 
-    return _decide(backlog, Decided(spark, run, {"order_id": "bigint"}), run, judge, remember_s)
+    return _decide(backlog, Decided(spark, run, {"order_id": "bigint"}), run, judge, ["order_id", "status"],
+                   F.array(F.struct("order_id")), remember_s)
 
 
 def reconciliation_writer(spark: SparkSession, run: StreamRun, delay: str, tolerance_s: int,
@@ -82,14 +87,14 @@ def reconciliation_writer(spark: SparkSession, run: StreamRun, delay: str, toler
     backlog = Backlog(spark, run, "tx_id string, side string, epoch_s bigint, seq bigint, order_id bigint, "
                                   "pay_channel string", delay, ["pay", "receipt"])
 
-    def judge(rows: DataFrame, watermark: int):
-        final = judge_transactions(rows, tolerance_s).where(
+    def judge(rows: DataFrame, watermark: int) -> DataFrame:
+        return judge_transactions(rows, tolerance_s).where(
             (F.col("status") == "matched") | (F.col("last_s") + tolerance_s < watermark))
-        sides = F.when(F.col("status") == "matched", F.array(F.lit("pay"), F.lit("receipt"))).when(
-            F.col("status") == "pay_only", F.array(F.lit("pay"))).otherwise(F.array(F.lit("receipt")))
-        return final.drop("last_s"), final.select("tx_id", F.explode(sides).alias("side"))
 
-    return _decide(backlog, Decided(spark, run, {"tx_id": "string", "side": "string"}), run, judge, remember_s)
+    sides = [F.when(F.col("status").isin("matched", only), F.struct("tx_id", F.lit(side).alias("side")))
+             for side, only in (("pay", "pay_only"), ("receipt", "receipt_only"))]
+    return _decide(backlog, Decided(spark, run, {"tx_id": "string", "side": "string"}), run, judge,
+                   ["tx_id", "status", "order_id", "pay_channel"], F.array_compact(F.array(*sides)), remember_s)
 
 
 def rise_alert_writer(spark: SparkSession, run: StreamRun, delay: str, duration_s: int) -> BatchOutputs:
@@ -99,12 +104,15 @@ def rise_alert_writer(spark: SparkSession, run: StreamRun, delay: str, duration_
 
     def step(batch: DataFrame, batch_id: int):
         now, before = backlog.take(batch, batch_id), current.before(batch_id)
-        runs = rising_runs(before.unionByName(now.complete))
-        # The carried readings alone give the alerts that their runs have had.
-        found = alerts_of_runs(runs, duration_s).subtract(alerts_of_runs(rising_runs(before), duration_s))
+        runs = outputs.hold(rising_runs(before.unionByName(now.complete)))
+        # The carried readings of a sensor are the ends of one run, and tell whether it has had its alert.
+        reading = F.struct("epoch_s", "seq", "level")
+        earlier = before.groupBy("id").agg(F.min(reading).alias("start"), F.max(reading).alias("last"))
+        found = alerts_of_runs(runs, duration_s).subtract(alerts_of_runs(earlier, duration_s))
         last = runs.groupBy("id").agg(F.max(F.struct("start", "last")).alias("run"))
         ends = last.select("id", F.explode(F.array_distinct(F.array("run.start", "run.last"))).alias("end"))
         waiting = now.rows.where(F.col("epoch_s") >= now.watermark)
         return [(run.output, found)], [*backlog.leave(now, waiting), (current, ends.select("id", "end.*"))]
 
-    return BatchOutputs(step)
+    outputs = BatchOutputs(step)
+    return outputs
