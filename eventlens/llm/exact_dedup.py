@@ -27,7 +27,7 @@ def text_digest(text: pa.Array) -> pa.Array:
 
 
 class DigestIndex:
-    """A table ``(digest, keep_id, keep_row, batch)`` with one row per text ever kept."""
+    """A table ``(digest, keep_id, batch)`` with one row per text ever kept."""
 
     def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
         self.spark, self.table, self.buckets = spark, table, buckets
@@ -36,15 +36,27 @@ class DigestIndex:
         return self.spark.table(self.table)
 
     def append_new(self, texts: DataFrame, batch: str) -> None:
-        """Add the rows of ``texts (digest, keep_id, keep_row)`` whose digest the index lacks."""
+        """Add the rows of ``texts (digest, keep_id)`` whose digest the index lacks."""
         if self.spark.catalog.tableExists(self.table):
-            texts = materialize(texts.join(self.read(), "digest", "left_anti"), "new-digests")
-        (texts.select("digest", "keep_id", "keep_row", F.lit(batch).alias("batch"))
+            texts = materialize(texts.join(self.read().hint("merge"), "digest", "left_anti"), "new-digests")
+        (texts.select("digest", "keep_id", F.lit(batch).alias("batch"))
          .repartition(self.buckets, "digest")
          .write.mode("append").bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
 
-def dedup_batch(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def _newest_first(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """``rows`` cut into about equal ranges of doc_id, the highest first; rows without doc_id come last."""
+    if parts == 1:
+        return [rows]
+    cuts = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)])).first()[0] or []
+    ranges, below = [], F.lit(True)
+    for cut in sorted(set(cuts), reverse=True):
+        ranges.append(rows.where(below & (F.col("doc_id") >= cut)))
+        below = F.col("doc_id") < cut
+    return [*ranges, rows.where(below | F.col("doc_id").isNull())]
+
+
+def dedup_batch(docs: DataFrame, index: DigestIndex, batch: str | None = None, parts: int = 1) -> DataFrame:
     """Judge each row of ``docs (doc_id, text, ...)`` and add the new texts to the index.
 
     Returns one row per document: ``doc_id``, ``text_hash`` (see
@@ -53,20 +65,24 @@ def dedup_batch(docs: DataFrame, index: DigestIndex) -> DataFrame:
     batch the largest doc_id stays; of rows that repeat a doc_id and its text,
     one; a text known from an earlier batch is not kept again. A null text
     equals an empty one, and a null doc_id stays only where its group has no other.
+
+    A batch that failed can be run again under the same name ``batch`` with the
+    same result, whether or not its texts had reached the index. A large batch of
+    numbered documents can be added in ``parts``, ranges of doc_id from the highest
+    down, each merged against what the index holds by then.
     """
+    batch = batch or uuid.uuid4().hex
     rows = materialize(
         docs.select("doc_id", row_hash().alias("text_hash"), text_digest("text").alias("digest"))
         .withColumn("row", F.monotonically_increasing_id()), "digests")
-    texts = rows.groupBy("digest").agg(
-        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
-    texts = texts.select("digest", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"),
-                         "group_size")
-    batch = uuid.uuid4().hex
-    index.append_new(texts, batch)
-    verdicts = materialize(texts.select("digest", "group_size").join(index.read(), "digest"), "verdicts")
+    for part in _newest_first(rows, parts):
+        index.append_new(part.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), batch)
+    texts = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    verdicts = materialize(texts.join(index.read(), "digest").select(
+        "digest", "group_size", "keep_id", F.when(F.col("batch") == batch, F.col("last.row")).alias("keep_row")), "verdicts")
     return rows.join(verdicts, "digest").select(
         "doc_id", "text_hash", "digest", "keep_id", "group_size",
-        ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"))
+        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"))
 
 
 def fresh_index(spark: SparkSession) -> DigestIndex:

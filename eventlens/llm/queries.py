@@ -12,6 +12,7 @@ from eventlens.llm import (bpe, exact_dedup, filter_audit, html_text, jaccard_jo
 from eventlens.session import new_run_dir, ship_package
 
 SHARDS, SEQUENCE_BYTES = 24, 8192
+INDEX_PARTS = 4
 URL_ALLOW = ["org/", "com/fr/"]
 URL_BLOCK = ["example.org/es/", "example.org/en/1", "com/de/"]
 
@@ -22,9 +23,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Which document of each set of equal texts stays, judged against a new digest index."""
+    """Which document of each set of equal texts stays; a new digest index takes the table in ``INDEX_PARTS`` parts."""
     docs = _table(spark, folder, "documents")
-    found = exact_dedup.dedup_batch(docs, exact_dedup.fresh_index(spark))
+    found = exact_dedup.dedup_batch(docs, exact_dedup.fresh_index(spark), parts=INDEX_PARTS)
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
