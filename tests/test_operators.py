@@ -12,7 +12,7 @@ from eventlens.operators.lateness import classify_late_rows
 from eventlens.operators.ordered import time_bucket, with_next_match, with_previous_rows, with_running
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import merge_labelled, select_tags, tag_by_rules
-from eventlens.operators.windows import sliding_aggregate, window_rows
+from eventlens.operators.windows import sliding_aggregate, sliding_segments, top_in_windows, window_rows
 
 
 def _rows(seed=7, n=600):
@@ -61,6 +61,26 @@ def test_sliding_counts_sweep_matches_expansion(spark):
         Counter(map(tuple, expand.select("k", "window_start", "n").collect()))
 
 
+def test_sliding_counts_shuffle_panes_once(spark):
+    plan = sliding_aggregate(_df(spark, _rows()), "t", 120, 5, keys=["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # rows to panes, panes to blocks
+
+
+def test_top_in_windows_matches_ranking_of_all_windows(spark):
+    df = _df(spark, _rows(seed=5))
+    panes = df.groupBy("k", F.floor(F.col("t") / 5).alias("p")).agg(F.count("*").alias("n")).select(
+        "k", "n", (F.col("p") * 5).alias("_pane"))
+    for since, until in ((None, None), (35, 210)):
+        segments = sliding_segments(panes, ["k"], ["n"], 120, 5, 5, since, until)
+        counts = sliding_aggregate(df, "t", 120, 5, keys=["k"], sweep_threshold=10 ** 9)
+        if until:
+            counts = counts.where((F.col("window_start") >= since) & (F.col("window_start") < until))
+        want = top_n(counts, ["window_start"], [F.col("n").desc(), F.col("k")], 3)
+        names = ["window_start", "rank", "k", "n"]
+        assert sorted(top_in_windows(segments, "k", "n", 120, 5, 3).select(*names).collect()) == sorted(
+            want.select(*names).collect())
+
+
 def test_window_rows_lists_each_row_in_every_window(spark):
     rows = _rows(n=50)
     got = window_rows(_df(spark, rows), "t", 20, 5).groupBy("seq").count().collect()
