@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import seconds_ts
-from eventlens.operators.ranking import top_n
-from eventlens.operators.windows import sliding_aggregate
+from eventlens.functions.time import floor_to, seconds_ts
+from eventlens.operators.windows import sliding_segments, top_in_windows
 from eventlens.sources.access_log import accepted_access_records, parse_access_log
 from eventlens.sources.tables import read_table
 
@@ -23,9 +24,10 @@ def hot_urls(log: DataFrame, size: int = 600, slide: int = 5, n: int = 3) -> Dat
     URLs compare as exact strings, query string included; ties go to the URL
     that sorts first in binary order. Unparseable lines are skipped.
     """
-    records = ingest_access_log(log).select("url", F.unix_seconds("ts").alias("epoch_s"))
-    counts = sliding_aggregate(records, "epoch_s", size, slide, keys=["url"])
-    ranked = top_n(counts, ["window_start"], [F.col("n").desc(), F.col("url").asc()], n)
+    pane = math.gcd(size, slide)
+    panes = ingest_access_log(log).groupBy("url", floor_to(F.unix_seconds("ts"), pane).alias("_pane")).agg(
+        F.count(F.lit(1)).alias("n"))
+    ranked = top_in_windows(sliding_segments(panes, ["url"], ["n"], size, slide, pane), "url", "n", size, slide, n)
     return ranked.select(seconds_ts(F.col("window_start") + F.lit(size)).alias("window_end"), "rank", "url", "n")
 
 
