@@ -240,6 +240,13 @@ def test_url_scores_match_a_plain_model(spark):
         assert score == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
 
 
+def test_quality_learns_from_all_trusted_documents(spark):
+    labels = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    docs = labels.select("doc_id", F.concat(F.lit("w"), F.col("doc_id").cast("string")).alias("text"))
+    # With every document trusted, both sides have the same counts, so that no bucket tells them apart.
+    assert set(quality.fit_ratio(docs, labels)[0]) == {0.0}
+
+
 def test_quality_figures_and_verdicts(spark, rows):
     loud = [(2000 + i, " ".join(f"{w}!!" for w in "THE AND OF TO IN IS IT FOR ON AS".split()) + f" N{i}!!", "en", "s", "x")
             for i in range(40)]
