@@ -13,6 +13,8 @@ from eventlens.streaming.dated import DatedTable
 from eventlens.streaming.runner import StreamRun
 
 RECORD = [f.name for f in BEHAVIOR_FIELDS]
+#: Records that a task compares and sorts at once.
+TASK_RECORDS = 500_000
 ARCHIVE = "user_id bigint, item_id bigint, category_id bigint, behavior string, epoch_s bigint, day date"
 
 
@@ -33,7 +35,9 @@ def stream_behavior_archive(spark: SparkSession, lines_dir: str, run: StreamRun
         try:
             rejected(parsed).write.mode("overwrite").parquet(os.path.join(run.output_for("rejected"), f"batch_id={batch_id}"))
             day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).try_cast("int")).alias("day")
-            records = parsed.where("reason is null").select(*RECORD).distinct().select(*RECORD, day)
+            # More records mean more tasks, not larger ones.
+            tasks = max(spark.sparkContext.defaultParallelism, -(-parsed.count() // TASK_RECORDS))
+            records = parsed.where("reason is null").select(*RECORD).repartition(tasks, *RECORD).distinct().select(*RECORD, day)
             archive.append(records.join(archive.earlier(records, batch_id), RECORD, "left_anti"), batch_id)
         finally:
             parsed.unpersist()

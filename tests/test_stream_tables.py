@@ -11,7 +11,7 @@ import pytest
 
 from eventlens.plans import publish, shop
 from eventlens.sources.tables import SCHEMAS, read_table
-from eventlens.streaming import jobs
+from eventlens.streaming import archive, jobs
 from eventlens.streaming.archive import stream_behavior_archive
 from eventlens.streaming.runner import StreamRun
 from eventlens.streaming.sightings import delay_seconds
@@ -93,3 +93,14 @@ def test_top_items_stream_resumes(spark, tmp_path, sf0001):
         rows.where(part).coalesce(1).write.mode("append").parquet(source)
         got = jobs.stream_top_items_per_behavior(spark, str(tmp_path), run=run, close=close)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, shop.top_items_per_behavior(rows).collect())) != []
+
+
+def test_archive_deals_many_records_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "TASK_RECORDS", 50)
+    lines = spark.range(2000).selectExpr("concat(id % 1000, ',1,1,pv,100') as line")
+    lines.coalesce(1).write.text(str(tmp_path / "lines"))
+    run = StreamRun.fresh(spark, "archive-tasks")
+    got = stream_behavior_archive(spark, str(tmp_path / "lines"), run=run)
+    assert got.count() == got.distinct().count() == 1000
+    # Every task writes a file of its own for the day.
+    assert len(glob.glob(f"{run.output.removeprefix('file:')}/day=*/batch_id=*/*.parquet")) > 30
