@@ -92,3 +92,18 @@ def test_pane_writer_replayed_batch_does_not_double_count(spark):
             if n:
                 want[(k, float(start + 20), n)] += 1
     assert got == want
+
+
+def test_equal_consecutive_windows_are_stored_as_one_row(spark):
+    from eventlens.streaming.panes import PaneWindowWriter
+    from eventlens.streaming.runner import read_output
+
+    run = StreamRun.fresh(spark, "window-runs")
+    writer = PaneWindowWriter(spark, run, ["k"], size=3600, slide=5, pane=5)
+    # The second batch closes all windows of the first one's pane that are still open.
+    for batch_id, start in enumerate((0, 7200)):
+        writer(spark.createDataFrame([(start, "a", 2)], "pane_start long, k string, c long"), batch_id)
+    # 720 windows in three rows: runs end with a batch and at the borders of the sweep's blocks.
+    assert spark.read.parquet(run.output).where("last_end_s <= 3600").count() == 3
+    got = sorted((r.window_end.timestamp(), r.k, r.n) for r in read_output(spark, run.output).where("window_end <= timestamp_seconds(3600)").collect())
+    assert got == [(float(end), "a", 2) for end in range(5, 3601, 5)]
