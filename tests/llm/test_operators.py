@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import inspect
 import math
 import random
+import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -18,6 +21,7 @@ from eventlens.llm import (bpe, exact_dedup, html_text, jaccard_join, line_dedup
                            sharding, url_filter)
 from eventlens.llm.components import connected_components
 from eventlens.llm.ngram_trie import EliasFano
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOC = "doc_id long, text string, lang string, source string, extra string"
@@ -247,6 +251,27 @@ def test_quality_learns_from_all_trusted_documents(spark):
     assert set(quality.fit_ratio(docs, labels)[0]) == {0.0}
 
 
+def test_quality_shuffles_the_same_way_at_any_size(spark):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    plan = spark.range(9).withColumnRenamed("id", "doc_id").join(quality.trusted_documents(labels), "doc_id", "left")
+    assert "ShuffledHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quality_leaves_no_shuffled_texts(spark):
+    def shuffle_files() -> set[str]:
+        root = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{root}/blockmgr-*/*/shuffle_*"))
+
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('word ', id) as text")
+    labels = spark.range(500).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    before = shuffle_files()
+    quality.fit_ratio(docs, labels)
+    end = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+
+
 def test_quality_figures_and_verdicts(spark, rows):
     loud = [(2000 + i, " ".join(f"{w}!!" for w in "THE AND OF TO IN IS IT FOR ON AS".split()) + f" N{i}!!", "en", "s", "x")
             for i in range(40)]
