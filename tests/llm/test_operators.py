@@ -272,6 +272,15 @@ def test_quality_leaves_no_shuffled_texts(spark):
     assert not shuffle_files() - before
 
 
+def test_digest_index_has_one_file_a_bucket_with_more_tasks(spark, monkeypatch):
+    repartition = DataFrame.repartition
+    # A session may deal rows over more tasks than the index has buckets.
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, n, *by: repartition(df, 29, *by))
+    index = exact_dedup.DigestIndex(spark, exact_dedup.fresh_index(spark).table, buckets=4)
+    index.append_new(spark.range(400).selectExpr("unhex(sha2(string(id), 256)) as digest", "id as keep_id"), "first")
+    assert len(index.read().inputFiles()) == 4 and index.read().count() == 400
+
+
 def test_quality_figures_and_verdicts(spark, rows):
     loud = [(2000 + i, " ".join(f"{w}!!" for w in "THE AND OF TO IN IS IT FOR ON AS".split()) + f" N{i}!!", "en", "s", "x")
             for i in range(40)]
