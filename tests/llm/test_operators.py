@@ -431,6 +431,16 @@ def test_bpe_round_trip_appends_and_edits(docs, rows):
     assert encoder.edit(table, b"unbending", 4) == encoder.extend([], b"unbending")
 
 
+def test_sorted_pieces_go_on_from_shared_prefixes():
+    encoder, steps = bpe.PrefixEncoder(bpe.load_ranks(bpe.default_ranks_path())), []
+    pieces = [b"", b" un", *sorted(f" unbeliev{a}{b}zq".encode() for a in "abcdeé" for b in "abcdeé")]
+    want = [encoder.encode_piece(data) for data in pieces]
+    extend = encoder.extend
+    encoder.extend = lambda last, data: steps.append(len(data) - len(last)) or extend(last, data)
+    assert list(encoder.encode_sorted(pieces)) == want
+    assert sum(steps) < sum(map(len, pieces)) / 2
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOC)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
