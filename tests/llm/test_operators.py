@@ -9,11 +9,13 @@ import math
 import random
 import tempfile
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -367,6 +369,44 @@ def test_lm_scores_use_the_pairs_of_all_words(spark):
         assert r.score == pytest.approx(expected, rel=2e-2)  # the trie rounds to 255 levels
 
 
+def test_lm_scoring_memory_does_not_grow_with_the_texts_of_a_batch():
+    vocabulary = lm_scoring.Vocabulary(lm_scoring.token_hashes(b"w1 w2 w3"), np.full(4, 0.1))
+
+    def peak(n: int) -> int:
+        texts = [" ".join(f"w{i * k % 9973}" for i in range(50_000)) for k in range(1, n + 1)]
+        rows = pa.RecordBatch.from_pydict({"doc_id": range(n), "held_out": [False] * n, "text": texts, "row": range(n)})
+        tracemalloc.start()
+        dealt = sum(sum(x.column("n").to_pylist()) for x in lm_scoring.token_blocks(iter([rows]), vocabulary, 8, False))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert dealt == n * 50_001
+        return most
+
+    assert peak(60) < 1.2 * peak(30)
+
+
+def test_lm_scoring_has_more_partitions_for_more_text(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 9000}" for _ in range(200)), i % 10 == 0)
+                                  for i in range(300)], "doc_id long, text string, held_out boolean")
+    expected = {r.doc_id: r for r in lm_scoring.score_texts(docs).collect()}
+    parts, deal = [], lm_scoring._deal_tokens
+
+    def watched(*args, **options):
+        dealt = deal(*args, **options)
+        parts.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(lm_scoring, "_deal_tokens", watched)
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 10_000)
+    got = lm_scoring.score_texts(docs).collect()
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert parts == [-(-n_bytes // 10_000)] * 2 and parts[0] > 8
+    assert len(got) == len(expected)
+    for r in got:
+        assert (r.score, r.base_score) == pytest.approx((expected[r.doc_id].score, expected[r.doc_id].base_score))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><script>var t="</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href="/a">A</a></li></ul></nav>
 <div class="cookie-notice">We use cookies for everything you can think of and more.</div>
