Rankings leave out rare items before they write out windows

Symptom: append_rankings_jdbc (and hot_items, whose rows it appends) wrote every item once for each of its 12 windows, then aggregated and sorted all of these rows to keep three for each window; on large logs that work spills to disk.
Evidence: On a log of 4.0 million rows the profiler shows 1.8 million counts growing to 14.5 million window rows, 183 MB shuffled for 40 MB of input and up to 268 MB held by one task.
Fix: Counts that three items reach within half a window rule out items with fewer views in all windows around; only the remaining counts are written out by window and ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 296 s, shuffle 2.10 -> 0.40 GB, spill 1.14 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 7 s, peak JVM execution memory of a task 839 -> 269 MB; at 6 GB of input CPU 4632 -> 971 s, shuffle 12.76 -> 2.45 GB, spill 8.58 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 103 -> 18 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 1 GB of input CPU 914 -> 285 s, shuffle 1.82 -> 0.35 GB, spill 0.96 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -13,6 +13,8 @@ serve as test oracles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from eventlens.functions.slots import visitor_slot
 from eventlens.functions.time import floor_to, seconds_ts, utc_day
 from eventlens.operators.ordered import seq_bucket, with_running
 from eventlens.operators.ranking import top_n
-from eventlens.operators.windows import sliding_aggregate
+from eventlens.operators.windows import possible_leaders, sliding_aggregate
 from eventlens.sources.tables import read_table
 
 HOUR = 3600
@@ -40,9 +42,13 @@ def _hour_start(col: str = "epoch_s"):
 def hot_ranking(df: DataFrame, key: str, size: int = HOUR, slide: int = 300, n: int = 3) -> DataFrame:
     """Top ``n`` values of ``key`` by row count in every sliding window.
 
-    Ties go to the smaller key. Returns ``window_end, rank, <key>, n``.
+    Ties go to the smaller key. Returns ``window_end, rank, <key>, n``. Keys
+    that cannot lead are left out before rows are written out by window.
     """
-    counts = sliding_aggregate(df.select(key, "epoch_s"), "epoch_s", size, slide, keys=[key])
+    pane = math.gcd(size, slide)
+    panes = sliding_aggregate(df.select(key, "epoch_s"), "epoch_s", pane, pane, keys=[key])
+    counts = sliding_aggregate(possible_leaders(panes, key, "n", "window_start", size, n), "window_start", size, slide,
+                               keys=[key], measures=[("n", "sum", "n")])
     ranked = top_n(counts, ["window_start"], [F.col("n").desc(), F.col(key).asc()], n)
     return ranked.select(seconds_ts(F.col("window_start") + F.lit(size)).alias("window_end"),
                          F.col("rank"), F.col(key), F.col("n"))

@@ -12,7 +12,8 @@ from eventlens.operators.lateness import classify_late_rows
 from eventlens.operators.ordered import time_bucket, with_next_match, with_previous_rows, with_running
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import merge_labelled, select_tags, tag_by_rules
-from eventlens.operators.windows import sliding_aggregate, sliding_segments, top_in_windows, window_rows
+from eventlens.operators.windows import possible_leaders, sliding_aggregate, sliding_segments, top_in_windows, window_rows
+from eventlens.plans.shop import hot_ranking
 
 
 def _rows(seed=7, n=600):
@@ -81,6 +82,30 @@ def test_top_in_windows_matches_ranking_of_all_windows(spark):
             want.select(*names).collect())
 
 
+def test_rare_keys_are_left_out_before_windows_are_ranked(spark):
+    # Three keys with a row every three seconds, and 900 keys with one row each.
+    rows = spark.range(900).selectExpr("explode(array(id % 3, id + 10)) as k", "id as t")
+    panes = sliding_aggregate(rows, "t", 10, 10, keys=["k"])
+    left = possible_leaders(panes, "k", "n", "window_start", 120, 3)
+    # The first and last 60 seconds have no full block on one side, so all their keys stay.
+    assert {r.k for r in left.where("window_start between 60 and 830").collect()} == {0, 1, 2}
+    assert panes.where("k < 3").exceptAll(left).count() == 0
+
+
+def test_hot_ranking_matches_ranking_of_all_windows(spark):
+    rnd = random.Random(11)
+    rows = [(None if rnd.random() < 0.1 else int(rnd.paretovariate(0.7)) % 50, rnd.randint(-3000, 6000)) for _ in range(3000)]
+    rows += rows[:500] + [(1, None), (None, None), (7, 10 ** 11), (7, -10 ** 10)]
+    df = spark.createDataFrame(rows, "k long, epoch_s long")
+    for size, slide, n in ((3600, 300, 3), (900, 300, 2), (70, 30, 1), (60, 60, 3), (3600, 300, 60)):
+        for part in (df, df.where("k is null"), df.limit(0)) if n == 3 else (df,):
+            counts = sliding_aggregate(part, "epoch_s", size, slide, keys=["k"])
+            want = top_n(counts, ["window_start"], [F.col("n").desc(), F.col("k").asc()], n).selectExpr(
+                f"timestamp_seconds(window_start + {size})", "rank", "k", "n")
+            got = hot_ranking(part, "k", size, slide, n)
+            assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect())), (size, slide, n)
+
+
 def test_window_rows_lists_each_row_in_every_window(spark):
     rows = _rows(n=50)
     got = window_rows(_df(spark, rows), "t", 20, 5).groupBy("seq").count().collect()
