@@ -90,6 +90,9 @@ def test_rare_keys_are_left_out_before_windows_are_ranked(spark):
     # The first and last 60 seconds have no full block on one side, so all their keys stay.
     assert {r.k for r in left.where("window_start between 60 and 830").collect()} == {0, 1, 2}
     assert panes.where("k < 3").exceptAll(left).count() == 0
+    # What is sorted are the totals of groups of keys, which stay few however many keys there are.
+    limits = [x for x in left._jdf.queryExecution().executedPlan().toString().splitlines() if "WindowGroupLimit" in x]
+    assert limits and all("_group" in x for x in limits)
 
 
 def test_hot_ranking_matches_ranking_of_all_windows(spark):
