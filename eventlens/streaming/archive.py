Archive goes over each micro-batch less often

Symptom: stream_behavior_archive went over the parsed lines once more just to count them, and once the archive had days, it shuffled and compared all records of a micro-batch twice: first to find their days, then to store them.
Evidence: the profiler's plans for a log of 4.0 million rows, archived in one micro-batch, have 3 scans of the parsed lines and 4 exchanges. With several micro-batches, the look-up of days ran on records that were already dealt out and compared.
Fix: Lines are counted while the rejected ones are written, and days are looked up from the parsed lines, before the shuffle.
Effect: at 1 GB of input CPU 758 -> 852 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.69 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4174 -> 3292 s, shuffle 11.76 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 46.23 -> 32.31 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 941 -> 778 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 5.64 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans.ingest import BEHAVIOR_FIELDS
@@ -33,12 +33,17 @@ def stream_behavior_archive(spark: SparkSession, lines_dir: str, run: StreamRun
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_delimited(batch, BEHAVIOR_FIELDS).persist()
         try:
-            rejected(parsed).write.mode("overwrite").parquet(os.path.join(run.output_for("rejected"), f"batch_id={batch_id}"))
+            seen = Observation()  # counts the lines while the rejected ones are written
+            (rejected(parsed.select("line", "reason").observe(seen, F.count(F.lit(1)).alias("lines")))
+             .write.mode("overwrite").parquet(os.path.join(run.output_for("rejected"), f"batch_id={batch_id}")))
             day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).try_cast("int")).alias("day")
+            accepted = parsed.where("reason is null").select(*RECORD)
             # More records mean more tasks, not larger ones.
-            tasks = max(spark.sparkContext.defaultParallelism, -(-parsed.count() // TASK_RECORDS))
-            records = parsed.where("reason is null").select(*RECORD).repartition(tasks, *RECORD).distinct().select(*RECORD, day)
-            archive.append(records.join(archive.earlier(records, batch_id), RECORD, "left_anti"), batch_id)
+            tasks = max(spark.sparkContext.defaultParallelism, -(-seen.get["lines"] // TASK_RECORDS))
+            records = accepted.repartition(tasks, *RECORD).distinct().select(*RECORD, day)
+            # The days are known before the records are dealt out and compared.
+            earlier = archive.earlier(accepted.select(day), batch_id)
+            archive.append(records.join(earlier, RECORD, "left_anti"), batch_id)
         finally:
             parsed.unpersist()
 
